@@ -105,3 +105,27 @@ def apply_sql_function(spark: SparkSession, df: DataFrame, view: str, sql: str)
     """Run a SQL statement over ``df`` registered as a temporary view."""
     df.createOrReplaceTempView(view)
     return spark.sql(sql)
+
+
+def global_positions(df: DataFrame, order: Sequence[Column], name: str = "position") -> DataFrame:
+    """Every row with its exact 1-based position in a total ``order``, computed in parallel.
+
+    Rows are range-partitioned and sorted on the order (sampling balances the
+    ranges, and a total order lets even a hot value be split), the layout is fixed
+    with a reliable checkpoint, and a row's position is the number of rows in the
+    ranges before its own plus its index inside its range. No step sees more
+    than one range, unlike an unpartitioned ``row_number``.
+    """
+    order = list(order)
+    ranged = (df.repartitionByRange(*order).sortWithinPartitions(*order)
+              .withColumn("_pid", F.spark_partition_id())
+              .withColumn("_mid", F.monotonically_increasing_id())
+              .checkpoint(eager=True))
+    before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (ranged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
+               .withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0)))
+               .select("_pid", "_offset"))
+    local_index = F.col("_mid") - F.shiftleft(F.col("_pid").cast("long"), 33)
+    return (ranged.join(F.broadcast(offsets), "_pid")
+            .withColumn(name, F.col("_offset") + local_index + 1)
+            .drop("_pid", "_mid", "_offset"))
