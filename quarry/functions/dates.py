@@ -34,7 +34,7 @@ def local_time_from_millis(ms: Column, zone: str = USAGE_ZONE) -> Column:
     """Wall-clock ``timestamp_ntz`` in ``zone`` of an epoch-millisecond instant."""
     # The cast to timestamp_ntz renders the instant in the session zone, and
     # convert_timezone moves that wall-clock time from the session zone to ``zone``.
-    return F.convert_timezone(F.lit(zone), F.timestamp_millis(ms).cast("timestamp_ntz"))
+    return F.convert_timezone(None, F.lit(zone), F.timestamp_millis(ms).cast("timestamp_ntz"))
 
 
 def local_keys(local: Column) -> dict[str, Column]:
