@@ -20,14 +20,17 @@ def replace_table(ws: Workspace, df: DataFrame, name: str, partition_by: Iterabl
                   sort_within: Iterable[str] | None = None) -> DataFrame:
     """Create or replace a catalog table with ``df`` and return the stored table.
 
-    The table is external, stored under the workspace, so a later run can replace
-    it in place. ``sort_within`` orders rows inside each file so that min/max
-    statistics prune row groups on that key.
+    Each version is written to a new folder under the workspace and the catalog
+    entry is pointed at it, so readers of the previous version (including lazy
+    DataFrames built on it) are never overwritten under their feet.
+    ``sort_within`` orders rows inside each file so that min/max statistics
+    prune row groups on that key.
     """
     out = df
     if sort_within:
         out = out.sortWithinPartitions(*sort_within)
-    writer = out.write.mode("overwrite").format("parquet").option("path", ws.table_path(name))
+    path = ws.fresh_path("tables", name)
+    writer = out.write.mode("overwrite").format("parquet").option("path", path)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.saveAsTable(ws.table(name))
