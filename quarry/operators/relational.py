@@ -129,3 +129,17 @@ def global_positions(df: DataFrame, order: Sequence[Column], name: str = "positi
     return (ranged.join(F.broadcast(offsets), "_pid")
             .withColumn(name, F.col("_offset") + local_index + 1)
             .drop("_pid", "_mid", "_offset"))
+
+
+def salted_join(left: DataFrame, right: DataFrame, keys: Sequence[str], salts: int = 16,
+                how: str = "inner") -> DataFrame:
+    """Equi-join that spreads every key over ``salts`` tasks.
+
+    Left rows take one salt from a hash of their columns; right rows are copied
+    once per salt. A key shared by a large share of the rows then produces its
+    pairs in ``salts`` tasks instead of one. Use it when the join multiplies rows
+    (pairs sharing a term), where adaptive skew handling sees only input sizes.
+    """
+    salted_left = left.withColumn("_salt", F.pmod(F.xxhash64(*left.columns), F.lit(salts)))
+    salted_right = right.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    return salted_left.join(salted_right, [*keys, "_salt"], how).drop("_salt")
