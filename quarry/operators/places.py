@@ -217,7 +217,7 @@ def similar_pois(pois: DataFrame, k: int = 20, group: str | None = None,
     levels = F.array(*[F.lit(b) for b in _LEVELS])
     exploded = (places.select("*", F.explode(levels).alias("bits"))
                 .withColumn("prefix", _prefix("geo_num", "bits")))
-    exploded = exploded.persist()
+
 
     block_keys = ["bits", "prefix", *gcols]
     counts = exploded.groupBy(*block_keys).agg(F.count(F.lit(1)).alias("block_size"))

@@ -209,3 +209,34 @@ WITH latest AS (
 SELECT d._id.oid AS id, coalesce(l.p_status, d.match_status) AS match_status,
        coalesce(l.p_scan, d.scan_time) AS scan_time, coalesce(l.p_match, d.match_time) AS match_time
 FROM unmatched_docs d LEFT JOIN latest l ON l.doc_id = d._id.oid"""
+
+VALIDATE_POI_UPDATES_SQL = """
+WITH u AS (
+  SELECT seq, batch_id, body, json_valid(body) AND json_type(body) = 'OBJECT' AS is_object FROM poi_updates),
+f AS (
+  SELECT seq, batch_id, is_object,
+         CASE WHEN is_object THEN body->>'$.geo_num' END AS geo_num,
+         CASE WHEN is_object THEN body->>'$.geo_level' END AS geo_level,
+         CASE WHEN is_object THEN body->>'$.flag' END AS flag,
+         CASE WHEN is_object THEN body->>'$.typecode' END AS typecode,
+         CASE WHEN is_object THEN body->>'$.id' END AS id,
+         CASE WHEN is_object THEN body->>'$.poi_index' END AS poi_index,
+         CASE WHEN is_object THEN body->>'$.floor' END AS floor
+  FROM u),
+r AS (
+  SELECT *,
+    CASE
+      WHEN NOT is_object THEN 'json'
+      WHEN geo_num IS NULL OR geo_level IS NULL OR flag IS NULL OR typecode IS NULL OR id IS NULL OR poi_index IS NULL
+        THEN 'missing'
+      WHEN NOT (regexp_full_match(geo_num, '-?[0-9]+') AND TRY_CAST(geo_num AS BIGINT) IS NOT NULL)
+        OR NOT (regexp_full_match(geo_level, '-?[0-9]+') AND TRY_CAST(geo_level AS BIGINT) BETWEEN 1 AND 31)
+        OR NOT (regexp_full_match(poi_index, '-?[0-9]+') AND TRY_CAST(poi_index AS BIGINT) BETWEEN -32768 AND 32767)
+        OR (floor IS NOT NULL AND NOT (regexp_full_match(floor, '-?[0-9]+')
+                                        AND TRY_CAST(floor AS BIGINT) BETWEEN -2147483648 AND 2147483647))
+        THEN 'number'
+    END AS reason
+  FROM f)
+SELECT seq, batch_id, id, CASE WHEN reason IS NULL THEN 'accepted' ELSE 'rejected' END AS status, reason,
+       coalesce(TRY_CAST(floor AS INTEGER), 1) AS floor, reason IS NULL AND flag <> '0' AS soft_delete
+FROM r"""

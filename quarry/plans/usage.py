@@ -164,3 +164,48 @@ FROM entries WHERE active_ms IS NOT NULL GROUP BY package"""
 USAGE_IN_PERIOD_SQL = USAGE_RECORDS_SQL + """
 SELECT partition, msg_offset, user_id, begintime FROM ok
 WHERE begintime BETWEEN 1485878400000 AND 1488297599999"""
+
+_LOCAL = "timezone('Asia/Shanghai', CAST(make_timestamp({ms} * 1000) AS TIMESTAMPTZ))"
+
+BUCKET_USAGE_EVENTS_SQL = USAGE_RECORDS_SQL + f"""
+SELECT partition, msg_offset,
+       strftime({_LOCAL.format(ms='begintime')}, '%Y%m%d%H') AS hour,
+       strftime({_LOCAL.format(ms='begintime')}, '%Y%m%d') AS day,
+       strftime({_LOCAL.format(ms='begintime')}, '%Y%m') AS month,
+       strftime({_LOCAL.format(ms='begintime')}, '%d') AS day_of_month,
+       strftime({_LOCAL.format(ms='begintime')}, '%H') AS hour_of_day,
+       strftime({_LOCAL.format(ms='begintime')}, '%M') AS minute
+FROM ok"""
+
+MONTHLY_USAGE_ROLLUP_SQL = USAGE_RECORDS_SQL + """,
+mon AS (SELECT user_id, substr(hour, 1, 6) AS month,
+               strptime(substr(hour, 1, 6) || '01', '%Y%m%d')::DATE AS first_day, active_ms FROM inc)
+SELECT user_id, month, first_day, last_day(first_day) AS last_day,
+       CAST(dayofmonth(last_day(first_day)) AS INTEGER) AS days_in_month, CAST(sum(active_ms) AS BIGINT) AS active_ms
+FROM mon GROUP BY ALL"""
+
+WEEKLY_USAGE_ROLLUP_SQL = USAGE_RECORDS_SQL + """,
+d AS (SELECT user_id, strptime(substr(hour, 1, 8), '%Y%m%d')::DATE AS day, active_ms FROM inc),
+w AS (SELECT user_id, CAST(date_trunc('week', day) AS DATE) AS week_start,
+             CAST(date_trunc('week', day) AS DATE) + 6 AS week_end, active_ms FROM d)
+SELECT user_id, CAST(year(week_end) AS VARCHAR) || '_' || lpad(CAST((dayofyear(week_end) + 6) // 7 AS VARCHAR), 2, '0') AS week,
+       week_start, week_end, CAST(sum(active_ms) AS BIGINT) AS active_ms
+FROM w GROUP BY ALL"""
+
+USER_ACTIVITY_SPANS_SQL = USAGE_RECORDS_SQL + f""",
+s AS (SELECT user_id, min(begintime) AS first_ms, max(begintime) AS last_ms FROM ok GROUP BY user_id)
+SELECT user_id, first_ms, last_ms, (last_ms - first_ms) // 1000 AS span_seconds,
+       (last_ms - first_ms) // 1000 // 86400 AS span_days,
+       CAST(datediff('day', CAST({_LOCAL.format(ms='first_ms')} AS DATE), CAST({_LOCAL.format(ms='last_ms')} AS DATE)) + 1
+            AS INTEGER) AS calendar_days,
+       CAST(ceil((last_ms - first_ms) / 60000.0) AS BIGINT) AS span_minutes,
+       CAST({_LOCAL.format(ms='first_ms')} AS DATE) = CAST({_LOCAL.format(ms='last_ms')} AS DATE) AS same_day,
+       CAST(datediff('day', CAST({_LOCAL.format(ms='last_ms')} AS DATE), DATE '2017-04-01') AS INTEGER) AS days_since_last
+FROM s"""
+
+USAGE_MONTH_CALENDAR_SQL = USAGE_RECORDS_SQL + """,
+b AS (SELECT substr(hour, 1, 6) AS month, user_id, package, substr(hour, 7, 2) AS dom, sum(active_ms) AS active_ms
+      FROM inc GROUP BY ALL)
+SELECT month, user_id, package, """ + ", ".join(
+    f"CAST(sum(active_ms) FILTER (WHERE dom = '{d:02d}') AS BIGINT) AS d{d:02d}" for d in range(1, 32)) + """
+FROM b GROUP BY month, user_id, package"""

@@ -152,3 +152,7 @@ def test_upserts_are_idempotent_and_order_free(spark):
     r = snaps[0][0]
     assert r.id == "a2" and r.flag == "1" and r.base == {"name": "y", "tel": "1"} and r.extra == {"k": "v"}
     assert r.last_seq == 2
+
+
+def test_update_validation_matches_sql(spark, odd):
+    assert_same_rows(plans.validate_poi_updates(spark, odd), plans.VALIDATE_POI_UPDATES_SQL, odd)

@@ -104,3 +104,14 @@ def test_merge_schemas_keeps_every_record(spark, sf001):
     merged = plans.merge_usage_schemas(spark, sf001)
     assert merged.count() == plans.records(spark, sf001).count()
     assert merged.filter(F.col("net").isNotNull()).count() > 0
+
+
+@pytest.mark.parametrize("name,sql", [
+    ("bucket_usage_events", plans.BUCKET_USAGE_EVENTS_SQL),
+    ("monthly_usage_rollup", plans.MONTHLY_USAGE_ROLLUP_SQL),
+    ("weekly_usage_rollup", plans.WEEKLY_USAGE_ROLLUP_SQL),
+    ("user_activity_spans", plans.USER_ACTIVITY_SPANS_SQL),
+    ("usage_month_calendar", plans.USAGE_MONTH_CALENDAR_SQL),
+])
+def test_rollups_match_sql(spark, sf001, name, sql):
+    assert_same_rows(getattr(plans, name)(spark, sf001), sql, sf001)
