@@ -69,3 +69,17 @@ def week_label(day: Column) -> Column:
     _, sunday = week_bounds(day)
     number = F.floor((F.dayofyear(sunday) + 6) / 7).cast("int")
     return F.concat(F.year(sunday).cast("string"), F.lit("_"), F.lpad(number.cast("string"), 2, "0"))
+
+
+def parse_time_strict(raw: Column, formats: list[str]) -> Column:
+    """A timestamp from text in the first of ``formats`` that fits exactly; null otherwise."""
+    out = None
+    for fmt in formats:
+        attempt = F.try_to_timestamp(raw, F.lit(fmt))
+        out = attempt if out is None else F.coalesce(out, attempt)
+    return out
+
+
+def normalize_times(df, col: str, formats: list[str], out_format: str, out: str):
+    """``df`` with ``out``: ``col`` parsed by ``formats`` and rewritten as ``out_format`` (null if unparseable)."""
+    return df.withColumn(out, F.date_format(parse_time_strict(F.col(col), formats), out_format))

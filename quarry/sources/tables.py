@@ -88,3 +88,39 @@ def query_tables(spark: SparkSession, sql: str, views: dict[str, DataFrame]) ->
     for name, df in views.items():
         df.createOrReplaceTempView(name)
     return spark.sql(sql)
+
+
+def read_delimited(spark: SparkSession, path: str, schema: str, sep: str = ",", header: bool = False) -> DataFrame:
+    """Delimited text with a declared schema; quote-aware, malformed lines dropped."""
+    return (spark.read.schema(schema).option("sep", sep).option("header", header)
+            .option("mode", "DROPMALFORMED").csv(path))
+
+
+def read_csv_header(spark: SparkSession, path: str) -> DataFrame:
+    """CSV with a header line, every column as a string."""
+    return spark.read.option("header", True).csv(path)
+
+
+def read_json(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
+    """JSON lines; the schema is inferred only when none is given."""
+    reader = spark.read.schema(schema) if schema else spark.read
+    return reader.json(path)
+
+
+def read_documents(spark: SparkSession, source: str, options: dict[str, str] | None = None,
+                   schema: str | None = None) -> DataFrame:
+    """A document collection through a Spark source (for example ``mongodb`` with its
+    connector on the classpath, or ``json`` for an exported collection)."""
+    reader = spark.read.format(source).options(**(options or {}))
+    if schema:
+        reader = reader.schema(schema)
+    return reader.load()
+
+
+def write_text(df: DataFrame, path: str, sep: str = "\t", files: int | None = None) -> None:
+    """Rows as text lines, columns joined by ``sep``; ``files`` fixes the file count."""
+    line = F.concat_ws(sep, *[F.col(c).cast("string") for c in df.columns]).alias("value")
+    out = df.select(line)
+    if files:
+        out = out.repartition(files)
+    out.write.mode("errorifexists").text(path)

@@ -55,3 +55,24 @@ def test_average_rounds_half_up_exactly(spark):
                                 (1, 2, 0.5, 1), (2, 2, 1.0, 1)], "user_id long, movie_id long, rating double, ts long")
     got = {r.movie_id: r.avg_rating for r in ops.average_rating(df).collect()}
     assert got == {1: 4.4, 2: 0.8}
+
+
+def test_readers_round_trip(spark, tmp_path):
+    from quarry.sources import tables
+    path = str(tmp_path / "ratings.csv")
+    # Made-up rating lines for the test, one of them malformed.
+    with open(path, "w") as fh:
+        fh.write('1,2,3.5,10\n1,"x",4.0,11\n2,3,4.5,12\n')
+    got = tables.read_delimited(spark, path, "user_id long, movie_id long, rating double, ts long")
+    assert sorted(tuple(r) for r in got.collect()) == [(1, 2, 3.5, 10), (2, 3, 4.5, 12)]
+    out = str(tmp_path / "json")
+    tables.write_json_lines(got, out)
+    back = tables.read_json(spark, out, "user_id long, movie_id long, rating double, ts long")
+    assert sorted(tuple(r) for r in back.collect()) == sorted(tuple(r) for r in got.collect())
+
+
+def test_time_normalization(spark):
+    from quarry.functions.dates import normalize_times
+    df = spark.createDataFrame([("2017-03-01 08:00:00",), ("20170301",), ("bad",), (None,)], "t string")
+    got = [r.o for r in normalize_times(df, "t", ["yyyy-MM-dd HH:mm:ss", "yyyyMMdd"], "yyyyMMddHH", "o").collect()]
+    assert got == ["2017030108", "2017030100", None, None]
