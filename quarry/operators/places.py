@@ -192,8 +192,9 @@ def similar_pois(pois: DataFrame, k: int = 20, group: str | None = None,
     w_geo * g / 64 + w_type * t + w_name, where t is its type agreement. So
 
     1. each place takes as seed the smallest grid block (a common code prefix of
-       an even number of bits) that holds at least k + 1 places, and the (k+1)-th
-       best seed score s is a lower bound of its final (k+1)-th score;
+       an even number of bits) that holds at least k + 1 places, and the same
+       among places of its own type code; the (k+1)-th best seed score s is a
+       lower bound of its final (k+1)-th score;
     2. a pair can only reach s when g >= (s - w_name - w_type * t) * 64 / w_geo,
        so for each agreement level t the place is joined with the places of the
        same type key in the block of that many bits (rounded down to even);
@@ -220,11 +221,15 @@ def similar_pois(pois: DataFrame, k: int = 20, group: str | None = None,
 
 
     block_keys = ["bits", "prefix", *gcols]
-    counts = exploded.groupBy(*block_keys).agg(F.count(F.lit(1)).alias("block_size"))
-    seed_bits = (exploded.select("id", *block_keys).join(counts, block_keys)
-                 .filter(F.col("block_size") >= take)
-                 .groupBy("id").agg(F.max("bits").alias("bits")))
-    seed_q = (exploded.select("id", *block_keys).join(seed_bits, ["id", "bits"]))
+
+    def seed_blocks(extra: list[str]) -> DataFrame:
+        """Per place, its smallest block (within equal ``extra`` keys) holding at least k + 1 places."""
+        keys = block_keys + extra
+        rows = exploded.filter(F.col(extra[0]).isNotNull()) if extra else exploded
+        counts = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("block_size"))
+        chosen = (rows.select("id", *keys).join(counts, keys).filter(F.col("block_size") >= take)
+                  .groupBy("id").agg(F.max("bits").alias("bits")))
+        return rows.select("id", *keys).join(chosen, ["id", "bits"])
 
     cand_cols = ["id", "name", "typecode", "geo_num"]
     cand = exploded.select(*block_keys, "t6", "t4", "t2",
@@ -239,8 +244,14 @@ def similar_pois(pois: DataFrame, k: int = 20, group: str | None = None,
                              similarity_score(a, b, weights).alias("score"))
 
     order = [F.col("score").desc(), F.col("simi_id").asc()]
-    seed_pairs = (seed_q.join(cand, block_keys)
-                  .select(F.col("id").alias("q_id"), "c_id", "c_name", "c_typecode", "c_geo_num"))
+    # Two seeds: the nearest block of any places, and the nearest block of places
+    # with the same type code, whose pairs score higher and so give a higher bound.
+    seed_any = seed_blocks([]).join(cand.drop("t6", "t4", "t2"), block_keys)
+    seed_same = seed_blocks(["t6"]).join(cand.drop("t4", "t2"), block_keys + ["t6"])
+    seed_pairs = (seed_any.select(F.col("id").alias("q_id"), "c_id", "c_name", "c_typecode", "c_geo_num")
+                  .unionByName(seed_same.select(F.col("id").alias("q_id"), "c_id", "c_name", "c_typecode",
+                                                "c_geo_num"))
+                  .dropDuplicates(["q_id", "c_id"]))
     seed_top = top_n_per_group(scored(seed_pairs), "id", order, take)
     threshold = (seed_top.filter(F.col("rank") == take).select("id", F.col("score").alias("s")))
     thresholds = places.select("id", *gcols, "t6", "t4", "t2", "geo_num").join(threshold, "id", "left") \
