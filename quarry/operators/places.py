@@ -84,6 +84,20 @@ def pois_in_cells(pois: DataFrame, cells: DataFrame, level: int) -> DataFrame:
     return keyed.join(cells, "cell")
 
 
+def pois_in_cell_range(pois: DataFrame, cell: int, level: int) -> DataFrame:
+    """Places whose stored code lies in one cell's inclusive code range.
+
+    The range is ``cell`` up to ``cell`` with every bit below the level set; as a
+    plain ``between`` on ``geo_num`` it reaches the Parquet scan, where a catalog
+    sorted by code skips row groups outside the range.
+    """
+    low = cell & grid.level_mask(level)
+    high = low | (~grid.level_mask(level) & 0xFFFFFFFFFFFFFFFF)
+    high = high - (1 << 64) if high >= 1 << 63 else high
+    lo, hi = (low, high) if low <= high else (high, low)
+    return pois.filter(F.col("geo_num").between(lo, hi))
+
+
 def filter_type_prefixes(rows: DataFrame, prefixes: Sequence[str], col: str = "typecode") -> DataFrame:
     """Rows whose type code starts with one of the 2-, 4- or 6-character prefixes.
 

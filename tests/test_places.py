@@ -156,3 +156,13 @@ def test_upserts_are_idempotent_and_order_free(spark):
 
 def test_update_validation_matches_sql(spark, odd):
     assert_same_rows(plans.validate_poi_updates(spark, odd), plans.VALIDATE_POI_UPDATES_SQL, odd)
+
+
+def test_cell_range_equals_truncated_code_match(spark, sf001):
+    cat = plans.catalog(spark, sf001).filter("geo_num is not null")
+    some = cat.select("geo_num").first()[0]
+    for level in (10, 16, 18):
+        cell = some & grid.level_mask(level)
+        by_range = {r.id for r in ops.pois_in_cell_range(cat, cell, level).collect()}
+        by_code = {r.id for r in cat.filter(grid.truncate_code(F.col("geo_num"), level) == cell).collect()}
+        assert by_range == by_code and by_range
