@@ -7,7 +7,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: UTC session time (epoch conversions and zone
 # arithmetic are written against it), adaptive execution for skewed keys, and
@@ -57,6 +57,17 @@ def shared_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Writes ``df`` to a new folder under the shared folder and reads it back.
+
+    Cuts the lineage of a result that several later steps read: it is computed once,
+    and a lost executor costs a re-read rather than a recomputation.
+    """
+    path = f"{shared_root(df.sparkSession)}/stored/{name}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 class Workspace:
     """Where one set of inputs keeps its tables, models, exports and stream checkpoints.
 
