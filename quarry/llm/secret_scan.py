@@ -71,7 +71,7 @@ def _file_feature(tokens_with_digits: int, tokens: int) -> int:
 
 def _features(tokens: list[str], at: int, file: int, neighbours: bool) -> list[int]:
     near = [_OWN + k * WORDS + _word(tokens[at + d]) for k, d in enumerate(_NEAR) if 0 <= at + d < len(tokens)]
-    return [*_own_features(tokens[at]), file, *(near if neighbours else [])]
+    return [*_own_features(tokens[at]), *([file, *near] if neighbours else [])]
 
 
 def _respelt(secret: str) -> str:
