@@ -117,7 +117,7 @@ def fit(texts: list[np.ndarray], labels: np.ndarray, seed: int = 1) -> Machine:
 
 def _labelled_terms(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
-        yield pd.DataFrame({"label": batch["label"], "terms": [terms(t) for t in batch["text"]]})
+        yield pd.DataFrame({"label": batch["label"], "terms": [terms(t).tobytes() for t in batch["text"]]})
 
 
 def fitted(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE, id_col: str = "doc_id", text_col: str = "text",
@@ -131,11 +131,11 @@ def fitted(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE, id_col: str
               .orderBy(F.xxhash64("labelled"), "labelled").limit(sample))
     texts = docs.join(F.broadcast(chosen), docs[id_col] == F.col("labelled"))
     rows = (texts.select("labelled", "label", F.col(text_col).alias("text"))
-            .mapInPandas(_labelled_terms, "label int, terms array<long>").toPandas())
+            .mapInPandas(_labelled_terms, "label int, terms binary").toPandas())
     if not len(rows):
         return Machine(0.0, np.zeros(TERMS), np.zeros((TERMS, FACTORS)))
-    rows = rows.iloc[np.argsort([crc32(t.tobytes()) for t in rows["terms"]], kind="stable")]
-    return fit(list(rows["terms"]), rows["label"].to_numpy())
+    rows = rows.sort_values(["terms", "label"])  # the same order in every run
+    return fit([np.frombuffer(t, dtype=np.int64) for t in rows["terms"]], rows["label"].to_numpy())
 
 
 def scored(docs: DataFrame, machine: Machine, text_col: str = "text", score_col: str = "score") -> DataFrame:
