@@ -24,7 +24,7 @@ from quarry.llm.packing import tokenizer_file
 
 WORD_END = "</w>"
 _END = "\n"  # stands for the word end: white space is never part of a word
-WORDS_KEPT = 400_000  # encoded words that a task remembers
+WORDS_KEPT = 200_000  # encoded words that a task remembers
 
 # The split pattern of vocabularies with word ends: letters, single digits, English endings
 # and runs of other characters.
