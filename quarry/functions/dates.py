@@ -71,15 +71,23 @@ def week_label(day: Column) -> Column:
     return F.concat(F.year(sunday).cast("string"), F.lit("_"), F.lpad(number.cast("string"), 2, "0"))
 
 
-def parse_time_strict(raw: Column, formats: list[str]) -> Column:
-    """A timestamp from text in the first of ``formats`` that fits exactly; null otherwise."""
-    out = None
-    for fmt in formats:
-        attempt = F.try_to_timestamp(raw, F.lit(fmt))
-        out = attempt if out is None else F.coalesce(out, attempt)
-    return out
+_TIME = "(?:[01][0-9]|2[0-3])", "[0-5][0-9]"
+# Day, optionally with a time and milliseconds; or the digits alone of a day, hour or second.
+EVENT_TIME_LAYOUTS = (
+    rf"^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}(?: {_TIME[0]}:{_TIME[1]}:{_TIME[1]}(?:[. ][0-9]{{3}})?)?\z"
+    rf"|^[0-9]{{8}}(?:{_TIME[0]}(?:{_TIME[1]}{_TIME[1]})?)?\z")
 
 
-def normalize_times(df, col: str, formats: list[str], out_format: str, out: str):
-    """``df`` with ``out``: ``col`` parsed by ``formats`` and rewritten as ``out_format`` (null if unparseable)."""
-    return df.withColumn(out, F.date_format(parse_time_strict(F.col(col), formats), out_format))
+def event_time_text(raw: Column) -> Column:
+    """A text time in any of the ``EVENT_TIME_LAYOUTS`` as ``yyyy-MM-dd HH:mm:ss``, otherwise null.
+
+    Missing parts are 00 and milliseconds are cut off. The value stays a text without a
+    zone, so no clock change shifts it; days that the calendar lacks give null.
+    """
+    digits = F.rpad(F.substring(F.regexp_replace(raw, "[^0-9]", ""), 1, 14), 14, "0")
+
+    def parts(mark: str, *places: tuple[int, int]) -> Column:
+        return F.concat_ws(mark, *[F.substring(digits, start, length) for start, length in places])
+    day, time = parts("-", (1, 4), (5, 2), (7, 2)), parts(":", (9, 2), (11, 2), (13, 2))
+    real = raw.rlike(EVENT_TIME_LAYOUTS) & ~day.startswith("0000") & day.try_cast("date").isNotNull()
+    return F.when(real, F.concat_ws(" ", day, time))

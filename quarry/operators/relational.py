@@ -79,9 +79,13 @@ def distinct_count_by_key(df: DataFrame, key: Sequence[str] | str, value: str, n
 
 
 def approx_distinct_count_by_key(df: DataFrame, key: Sequence[str] | str, value: str, name: str,
-                                 rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct ``value`` per key, relative std error ``rsd``."""
-    return df.groupBy(*_cols(key)).agg(F.approx_count_distinct(value, rsd).cast("double").alias(name))
+                                 size: int = 14) -> DataFrame:
+    """Sketched estimate of distinct ``value`` per key, with 2^size buckets.
+
+    Small groups come out exact, and at 14 the standard error of large ones is under 1%.
+    """
+    sketch = F.hll_sketch_agg(value, F.lit(size))
+    return df.groupBy(*_cols(key)).agg(F.hll_sketch_estimate(sketch).cast("double").alias(name))
 
 
 def join_on_key(left: DataFrame, right: DataFrame, key: Sequence[str] | str,

@@ -146,7 +146,7 @@ def top_movies_per_genre(spark: SparkSession, data_dir: str, n: int = 3) -> Data
 
 
 def approx_distinct_raters_per_movie(spark: SparkSession, data_dir: str) -> DataFrame:
-    """HyperLogLog++ estimate of distinct raters per movie (1% standard error)."""
+    """Sketched estimate of distinct raters per movie (under 1% standard error)."""
     return approx_distinct_count_by_key(ratings(spark, data_dir), "movie_id", "user_id", "raters_est")
 
 

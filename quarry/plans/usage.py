@@ -22,6 +22,8 @@ PERIOD_END = dt.datetime(2017, 2, 28, 23, 59, 59, 999000)
 # The as-of date of the activity spans.
 SPANS_AS_OF = dt.date(2017, 4, 1)
 
+MONTH_TASKS = 32  # tasks that write one month, at most
+
 
 def records(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.parse_usage_messages(read_table(spark, data_dir, "usage_messages"))[0]
@@ -45,10 +47,13 @@ def usage_increments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def usage_by_day_app(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Active time per month, user, local day and app; stored partitioned by month."""
+    """Active time per month, user, local day and app; stored partitioned by month.
+
+    A month's rows are written by several tasks, each with a share of the users.
+    """
     ws = Workspace.for_inputs(spark, data_dir)
     counters = ops.usage_by_day_app(increments(spark, data_dir))
-    stored = replace_table(ws, counters.repartition("month"), "usage_by_day_app", partition_by=["month"])
+    stored = replace_table(ws, counters.repartition("month", F.pmod(F.xxhash64("user_id"), F.lit(MONTH_TASKS))), "usage_by_day_app", partition_by=["month"])
     return stored.select("month", "user_id", "day", "package", "active_ms")
 
 

@@ -71,8 +71,11 @@ def test_readers_round_trip(spark, tmp_path):
     assert sorted(tuple(r) for r in back.collect()) == sorted(tuple(r) for r in got.collect())
 
 
-def test_time_normalization(spark):
-    from quarry.functions.dates import normalize_times
-    df = spark.createDataFrame([("2017-03-01 08:00:00",), ("20170301",), ("bad",), (None,)], "t string")
-    got = [r.o for r in normalize_times(df, "t", ["yyyy-MM-dd HH:mm:ss", "yyyyMMdd"], "yyyyMMddHH", "o").collect()]
-    assert got == ["2017030108", "2017030100", None, None]
+def test_event_times_of_all_layouts(spark):
+    from quarry.functions.dates import event_time_text
+    cases = {"2017-01-02 03:04:05": "2017-01-02 03:04:05", "2017-01-02 03:04:05.999": "2017-01-02 03:04:05",
+             "20170102": "2017-01-02 00:00:00", "2017010203": "2017-01-02 03:00:00", "201701020304": None,
+             "2017-02-29": None, "2017-01-02 24:00:00": None, " 2017-01-02": None, "2017-01-02\n": None,
+             "0000-01-01": None, "": None, "\u0662\u0660170102": None}
+    df = spark.createDataFrame(list(cases), "string")
+    assert {r[0]: r[1] for r in df.select("value", event_time_text(df["value"])).collect()} == cases
