@@ -67,17 +67,22 @@ def _latest_before(messages: DataFrame, made: str, quoted: str) -> DataFrame:
 
 
 def _with_roots(links: DataFrame) -> DataFrame:
-    """(id, parent, root, depth), doubling the steps taken towards the first message in every round."""
+    """(id, parent, root, depth), doubling the steps taken towards the first message in every round.
+
+    Only messages that have not reached it yet take part in the next round.
+    """
     state = stored(links.select("id", "parent", F.coalesce("parent", "id").alias("root"),
-                                F.col("parent").isNotNull().cast("int").alias("depth")), "replies")
-    while True:
-        up = state.select(F.col("id").alias("root"), F.col("root").alias("higher"), F.col("depth").alias("more"))
-        further = up.where("more > 0")
-        if state.join(further, "root", "left_semi").isEmpty():
-            return state
-        state = stored(state.join(further, "root", "left").select(
-            "id", "parent", F.coalesce("higher", "root").alias("root"),
-            (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth")), "replies")
+                                F.col("parent").isNotNull().cast("int").alias("depth"),
+                                F.col("parent").isNull().alias("done")), "replies")
+    finished, moving = state.where("done"), state.where("not done")
+    while not moving.isEmpty():
+        up = finished.union(moving).select(F.col("id").alias("root"), F.col("root").alias("higher"),
+                                           F.col("depth").alias("more"), F.col("done").alias("there"))
+        state = stored(moving.join(up, "root").select(
+            "id", "parent", F.col("higher").alias("root"), (F.col("depth") + F.col("more")).alias("depth"),
+            F.col("there").alias("done")), "replies")
+        finished, moving = finished.union(state.where("done")), state.where("not done")
+    return finished.drop("done")
 
 
 def conversations(messages: DataFrame, id_col: str = "message_id", text_col: str = "text",
