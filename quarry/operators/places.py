@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions import grid
 from quarry.functions.text import text_similarity
+from quarry.operators.components import connected_components
 from quarry.operators.relational import top_n_per_group
 
 # Weights of the match score: name, address and first phone.
@@ -121,14 +122,19 @@ def filter_ids(rows: DataFrame, ids: DataFrame, col: str = "id") -> DataFrame:
     return rows.join(ids.select(F.col(ids.columns[0]).alias(col)).distinct(), col, "left_semi")
 
 
-def neighbour_candidates(queries: DataFrame, pois: DataFrame) -> DataFrame:
-    """(unmatched_id, poi_id) for every place in each query's 3 by 3 block of level-18 cells."""
-    located = queries.filter(F.col("geo_num") != -1).select(F.col("id").alias("unmatched_id"), "lat", "lng")
-    q = grid.neighbour_cell_rows(located).select("unmatched_id", "cell")
+def neighbour_candidates(queries: DataFrame, pois: DataFrame, fields: Sequence[str] = ()) -> DataFrame:
+    """(unmatched_id, poi_id) for every place in each query's 3 by 3 block of level-18 cells.
+
+    ``fields`` of both sides come along as q_<field> and p_<field>.
+    """
+    located = queries.filter(F.col("geo_num") != -1).select(
+        F.col("id").alias("unmatched_id"), "lat", "lng", *[F.col(f).alias(f"q_{f}") for f in fields])
+    q = grid.neighbour_cell_rows(located).drop("lat", "lng")
     p = (pois.filter(F.col("name").isNotNull() & F.col("lat").isNotNull() & F.col("lng").isNotNull()
                      & F.col("geo_num").isNotNull())
-         .select(F.col("id").alias("poi_id"), grid.truncate_code(F.col("geo_num"), grid.MATCH_LEVEL).alias("cell")))
-    return q.join(p, "cell").select("unmatched_id", "poi_id")
+         .select(F.col("id").alias("poi_id"), grid.truncate_code(F.col("geo_num"), grid.MATCH_LEVEL).alias("cell"),
+                 *[F.col(f).alias(f"p_{f}") for f in fields]))
+    return q.join(p, "cell").drop("cell").select("unmatched_id", "poi_id", *[f"{s}_{f}" for s in "qp" for f in fields])
 
 
 def match_score(q_name: Column, p_name: Column, q_addr: Column, p_addr: Column,
@@ -142,20 +148,69 @@ def match_score(q_name: Column, p_name: Column, q_addr: Column, p_addr: Column,
 def match_pois(queries: DataFrame, pois: DataFrame, threshold: float = 0.6, k: int = 5,
                weights: tuple[float, float, float] = MATCH_WEIGHTS) -> DataFrame:
     """(unmatched_id, rank, poi_id, score): the best k nearby places scoring above ``threshold``."""
-    pairs = neighbour_candidates(queries, pois)
-    q = queries.select(F.col("id").alias("unmatched_id"), F.col("name").alias("q_name"),
-                       F.col("address").alias("q_addr"), F.col("tel").alias("q_tel"))
-    p = pois.select(F.col("id").alias("poi_id"), F.col("name").alias("p_name"),
-                    F.col("address").alias("p_addr"), F.col("tel").alias("p_tel"))
-    scored = (pairs.join(q, "unmatched_id").join(p, "poi_id")
-              .select("unmatched_id", "poi_id",
-                      match_score(F.col("q_name"), F.col("p_name"), F.col("q_addr"), F.col("p_addr"),
-                                  F.col("q_tel"), F.col("p_tel"), weights).alias("score"))
-              .filter(F.col("score") > threshold))
+    pairs = neighbour_candidates(queries, pois, ["name", "address", "tel"])
+    scored = pairs.select("unmatched_id", "poi_id",
+                          match_score(F.col("q_name"), F.col("p_name"), F.col("q_address"), F.col("p_address"),
+                                      F.col("q_tel"), F.col("p_tel"), weights).alias("score")
+                          ).filter(F.col("score") > threshold)
     ranked = top_n_per_group(scored, "unmatched_id", [F.col("score").desc(), F.col("poi_id").asc()], k)
     return ranked.select("unmatched_id", "rank", "poi_id", "score")
 
 
+def match_state(documents: DataFrame, matches: DataFrame) -> DataFrame:
+    """(id, match_status, n_matches, best_poi_id, best_score) of every document, matched or not."""
+    best = F.when(F.col("rank") == 1, F.struct("poi_id", "score"))
+    found = matches.groupBy(F.col("unmatched_id").alias("id")).agg(
+        F.count(F.lit(1)).alias("n"), F.max(best).alias("best"))
+    return documents.select("id").join(found, "id", "left").select(
+        "id", F.col("n").isNotNull().cast("int").alias("match_status"), F.coalesce("n", F.lit(0)).alias("n_matches"),
+        F.col("best.poi_id").alias("best_poi_id"), F.col("best.score").alias("best_score"))
+
+
+def duplicate_groups(pois: DataFrame, threshold: float = 0.8,
+                     weights: tuple[float, float, float] = MATCH_WEIGHTS) -> DataFrame:
+    """(id, group_id, group_size): places grouped with their copies under other ids.
+
+    Two named places in equal or adjacent cells are linked when their match score is
+    above ``threshold``; a group is everything connected by links and goes by its
+    smallest id. Places alike in cell, name, address and phone are linked to the first
+    of them and searched once, so many exact copies don't multiply the pairs. Names too
+    unlike in length to reach the threshold are never compared.
+    """
+    look = F.struct(grid.truncate_code(F.col("geo_num"), grid.MATCH_LEVEL).alias("cell"), "name", "address", "tel")
+    placed = (pois.filter((F.length("name") > 0) & F.col("geo_num").isNotNull()).select("id", look.alias("look")))
+    first = placed.groupBy("look").agg(F.min("id").alias("first"))
+    copies = placed.join(first, "look").select(F.col("id").alias("a"), F.col("first").alias("b"))
+
+    def side(name: str, cell: Column) -> DataFrame:
+        return first.select(F.col("first").alias(name), cell.alias("cell"),
+                            *[F.col(f"look.{f}").alias(f"{name}_{f}") for f in ("name", "address", "tel")])
+
+    w_name, *others = weights
+    sizes = F.length("a_name"), F.length("b_name")
+    needed = (threshold - sum(others)) / w_name - 1e-5
+    near = (side("a", F.explode(grid.cells_around(F.col("look.cell")))).join(side("b", F.col("look.cell")), "cell")
+            .filter((F.col("a") > F.col("b")) & (F.least(*sizes) >= needed * F.greatest(*sizes))))
+    score = match_score(*[F.col(f"{s}_{f}") for f in ("name", "address", "tel") for s in "ab"], weights)
+    links = near.filter(score > threshold).select("a", "b").unionByName(copies)
+    grouped = (pois.select("id").join(connected_components(links, "a", "b"), "id", "left")
+               .select("id", F.coalesce("component", "id").alias("group_id")))
+    sized = grouped.groupBy("group_id").agg(F.count(F.lit(1)).alias("group_size"))
+    return grouped.join(sized, "group_id").select("id", "group_id", "group_size")
+
+
+def stored_places_in_cells(store: DataFrame, cells: DataFrame, level: int, active_only: bool = True,
+                           with_extra: bool = True) -> DataFrame:
+    """Rows of the updated place store that lie in the level cells.
+
+    ``active_only`` leaves out soft deletes; without ``with_extra`` the extra fields are null.
+    """
+    rows = store.filter(F.col("flag") == "0") if active_only else store
+    extra = F.col("extra") if with_extra else F.lit(None).cast("map<string,string>")
+    return pois_in_cells(rows, cells, level).select(
+        "cell", "geo_num", "geo_level", "floor", "typecode", "poi_index", "id", "base", extra.alias("extra"))
+
+
 # ---------------------------------------------------------------------------
 # Similar places with exact candidate pruning.
 # ---------------------------------------------------------------------------

@@ -13,7 +13,7 @@ import datetime as dt
 from collections.abc import Sequence
 from zoneinfo import ZoneInfo
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -136,6 +136,24 @@ def monthly_rollup(increments: DataFrame) -> DataFrame:
                          F.dayofmonth("last_day").alias("days_in_month"), "active_ms")
 
 
+def app_retention(increments: DataFrame) -> DataFrame:
+    """(package, cohort_week, weeks_later, cohort_size, n_active, share): weekly retention per app.
+
+    A user joins an app's cohort in the first week (Monday to Sunday) with any use of it.
+    ``share`` is the part of the cohort that used the app again ``weeks_later`` weeks on.
+    """
+    monday, _ = week_bounds(F.to_date(F.substring("hour", 1, 8), "yyyyMMdd"))
+    weeks = (increments.filter(F.col("package").isNotNull())
+             .select("user_id", "package", monday.alias("week")).distinct())
+    joined = weeks.withColumn("cohort_week", F.min("week").over(Window.partitionBy("user_id", "package")))
+    later = (F.datediff("week", "cohort_week") / 7).cast("int").alias("weeks_later")
+    active = joined.groupBy("package", "cohort_week", later).agg(F.count(F.lit(1)).alias("n_active"))
+    first = F.max(F.when(F.col("weeks_later") == 0, F.col("n_active")))
+    sized = active.withColumn("cohort_size", first.over(Window.partitionBy("package", "cohort_week")))
+    return sized.select("package", "cohort_week", "weeks_later", "cohort_size", "n_active",
+                        (F.col("n_active") / F.col("cohort_size")).alias("share"))
+
+
 def local_millis(value: dt.datetime | None, zone: str = USAGE_ZONE) -> int | None:
     """Epoch milliseconds of a wall-clock time in ``zone``."""
     if value is None:

@@ -16,12 +16,14 @@ from quarry.operators import places as ops
 from quarry.operators import poi_updates as upd
 from quarry.operators import text_lines
 from quarry.session import Workspace
-from quarry.sources.tables import (copy_table, read_table, replace_table, write_json_lines)
+from quarry.sources.tables import copy_table, overwrite_rows, read_table, replace_table, write_json_lines
 
 # Type-code prefixes of the type lookup job.
 TYPE_PREFIXES = ["05", "0601", "141201"]
 # Level of the cells that the cell lookups use.
 LOOKUP_LEVEL = 16
+# Tables of updated places by language: 0 is Chinese, 1 English.
+PLACE_STORES = {0: "pois_upserted", 1: "pois_upserted_english"}
 # Columns of a stored match row.
 MATCH_SCHEMA = "unmatched_id string, rank int, poi_id string, score double"
 
@@ -89,6 +91,37 @@ def match_pois(spark: SparkSession, data_dir: str) -> DataFrame:
     return replace_table(ws, _matches(spark, data_dir), "poi_matches")
 
 
+def refresh_poi_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refills the match table, keeping its columns, and stores each unmatched place's new match state."""
+    ws = Workspace.for_inputs(spark, data_dir)
+    if not spark.catalog.tableExists(ws.table("poi_matches")):
+        replace_table(ws, spark.createDataFrame([], MATCH_SCHEMA), "poi_matches")
+    matches = overwrite_rows(ws, _matches(spark, data_dir), "poi_matches")
+    documents = read_table(spark, data_dir, "unmatched_docs").select(F.col("_id.oid").alias("id"))
+    return replace_table(ws, ops.match_state(documents, matches), "unmatched_match_state")
+
+
+def merge_duplicate_pois(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each catalog place's group of copies; a catalog with one place per group is stored."""
+    ws = Workspace.for_inputs(spark, data_dir)
+    pois = catalog(spark, data_dir)
+    groups = replace_table(ws, ops.duplicate_groups(pois), "poi_duplicate_groups")
+    kept = groups.filter(F.col("id") == F.col("group_id")).select("id")
+    replace_table(ws, pois.join(kept, "id", "left_semi"), "pois_merged")
+    return groups
+
+
+def lookup_stored_pois(spark: SparkSession, data_dir: str, lang: int = 0, active_only: bool = True,
+                       with_extra: bool = True) -> DataFrame:
+    """Places of the updated store of one language in the cells that hold unmatched places."""
+    ws = Workspace.for_inputs(spark, data_dir)
+    if lang == 0 and not spark.catalog.tableExists(ws.table(PLACE_STORES[lang])):
+        upsert_pois(spark, data_dir)
+    cells = ops.query_cells(unmatched(spark, data_dir), LOOKUP_LEVEL)
+    return ops.stored_places_in_cells(spark.table(ws.table(PLACE_STORES[lang])), cells, LOOKUP_LEVEL, active_only,
+                                      with_extra)
+
+
 def export_match_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """The place matches as JSON lines, read back under their schema."""
     ws = Workspace.for_inputs(spark, data_dir)

@@ -53,7 +53,8 @@ def usage_by_day_app(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     ws = Workspace.for_inputs(spark, data_dir)
     counters = ops.usage_by_day_app(increments(spark, data_dir))
-    stored = replace_table(ws, counters.repartition("month", F.pmod(F.xxhash64("user_id"), F.lit(MONTH_TASKS))), "usage_by_day_app", partition_by=["month"])
+    spread = counters.repartition("month", F.pmod(F.xxhash64("user_id"), F.lit(MONTH_TASKS)))
+    stored = replace_table(ws, spread, "usage_by_day_app", partition_by=["month"])
     return stored.select("month", "user_id", "day", "package", "active_ms")
 
 
@@ -92,6 +93,11 @@ def monthly_usage_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.monthly_rollup(increments(spark, data_dir))
 
 
+def weekly_app_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per app and first week of use, how many of its users came back in each later week."""
+    return ops.app_retention(increments(spark, data_dir))
+
+
 def usage_in_period(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reports starting in February 2017, local time, both ends inclusive."""
     kept = ops.events_in_period(records(spark, data_dir), PERIOD_START, PERIOD_END)
@@ -197,6 +203,15 @@ SELECT user_id, CAST(year(week_end) AS VARCHAR) || '_' || lpad(CAST((dayofyear(w
        week_start, week_end, CAST(sum(active_ms) AS BIGINT) AS active_ms
 FROM w GROUP BY ALL"""
 
+WEEKLY_APP_RETENTION_SQL = USAGE_RECORDS_SQL + """,
+w AS (SELECT DISTINCT user_id, package, CAST(date_trunc('week', strptime(substr(hour, 1, 8), '%Y%m%d')) AS DATE) AS week
+      FROM inc WHERE package IS NOT NULL),
+c AS (SELECT *, min(week) OVER (PARTITION BY user_id, package) AS cohort_week FROM w),
+s AS (SELECT package, cohort_week, count(DISTINCT user_id) AS cohort_size FROM c GROUP BY ALL)
+SELECT package, cohort_week, CAST((week - cohort_week) // 7 AS INTEGER) AS weeks_later, cohort_size,
+       count(*) AS n_active, count(*) / cohort_size AS share
+FROM c JOIN s USING (package, cohort_week) GROUP BY package, cohort_week, week, cohort_size"""
+
 USER_ACTIVITY_SPANS_SQL = USAGE_RECORDS_SQL + f""",
 s AS (SELECT user_id, min(begintime) AS first_ms, max(begintime) AS last_ms FROM ok GROUP BY user_id)
 SELECT user_id, first_ms, last_ms, (last_ms - first_ms) // 1000 AS span_seconds,

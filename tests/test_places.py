@@ -166,3 +166,89 @@ def test_cell_range_equals_truncated_code_match(spark, sf001):
         by_range = {r.id for r in ops.pois_in_cell_range(cat, cell, level).collect()}
         by_code = {r.id for r in cat.filter(grid.truncate_code(F.col("geo_num"), level) == cell).collect()}
         assert by_range == by_code and by_range
+
+
+def _similarity(a, b):
+    """1 - edit distance / longer length, by the plain table of edit distances."""
+    if a is None or b is None or not (a or b):
+        return 0.0
+    row = list(range(len(b) + 1))
+    for i, x in enumerate(a, 1):
+        last, row[0] = row[0], i
+        for j, y in enumerate(b, 1):
+            last, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, last + (x != y))
+    return 1 - row[-1] / max(len(a), len(b))
+
+
+def _axis_positions(code):
+    """Latitude and longitude cell numbers of a stored code, read bit by bit."""
+    bits = format(code & 0xFFFFFFFFFFFFFFFF, "064b")
+    found = []
+    for axis in (bits[0::2], bits[1::2]):
+        k = (int(axis[1:9], 2) * 60 + int(axis[9:15], 2)) * 8 + int(axis[15:18], 2)
+        found.append(-1 - k if axis[0] == "1" else k)
+    return found
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_duplicate_groups_equal_all_pairs(spark, data_root, folder):
+    pois = plans.catalog(spark, f"{data_root}/{folder}").collect()
+    group = {p.id: p.id for p in pois}
+
+    def root(i):
+        while group[i] != i:
+            i = group[i]
+        return i
+
+    named = [(p, _axis_positions(p.geo_num)) for p in pois if p.name is not None and p.geo_num is not None]
+    for i, (a, at) in enumerate(named):
+        for b, bt in named[:i]:
+            if abs(at[0] - bt[0]) <= 1 and abs(at[1] - bt[1]) <= 1 and round(
+                    0.9 * _similarity(a.name, b.name) + 0.05 * _similarity(a.address, b.address)
+                    + 0.05 * _similarity(a.tel, b.tel), 6) > 0.8:
+                low, high = sorted([root(a.id), root(b.id)])
+                group[high] = low
+    got = {r.id: (r.group_id, r.group_size) for r in plans.merge_duplicate_pois(spark, f"{data_root}/{folder}").collect()}
+    roots = [root(i) for i in group]
+    assert got == {i: (root(i), roots.count(root(i))) for i in group}
+    assert any(size > 1 for _, size in got.values())
+
+
+def test_refreshed_matches_fill_the_table_once(spark, sf0001):
+    for _ in range(2):
+        state = {r.id: r for r in plans.refresh_poi_matches(spark, sf0001).collect()}
+    matches = plans.match_pois(spark, sf0001).collect()
+    assert len(state) == spark.read.parquet(f"{sf0001}/unmatched_docs.parquet").count()
+    assert sum(r.n_matches for r in state.values()) == len(matches)
+    for m in matches:
+        assert state[m.unmatched_id].match_status == 1
+        if m.rank == 1:
+            assert (state[m.unmatched_id].best_poi_id, state[m.unmatched_id].best_score) == (m.poi_id, m.score)
+    assert all(r.best_poi_id is None for r in state.values() if r.match_status == 0)
+
+
+def test_matches_equal_all_pairs(spark, sf0001):
+    pois = [(p, _axis_positions(p.geo_num)) for p in plans.catalog(spark, sf0001).collect()
+            if None not in (p.name, p.lat, p.lng, p.geo_num)]
+    want = set()
+    for u in plans.unmatched(spark, sf0001).collect():
+        at = _axis_positions(u.geo_num)
+        scored = [(-round(0.9 * _similarity(u.name, p.name) + 0.05 * _similarity(u.address, p.address)
+                          + 0.05 * _similarity(u.tel, p.tel), 6), p.id) for p, pt in pois
+                  if abs(at[0] - pt[0]) <= 1 and abs(at[1] - pt[1]) <= 1]
+        want |= {(u.id, rank, poi, -score) for rank, (score, poi) in enumerate(sorted(scored)[:5], 1) if score < -0.6}
+    assert want and {tuple(r) for r in plans.match_pois(spark, sf0001).collect()} == want
+
+
+def test_stored_places_by_cell_leave_out_soft_deletes(spark, sf0001):
+    found = plans.lookup_stored_pois(spark, sf0001)
+    everything = plans.lookup_stored_pois(spark, sf0001, active_only=False, with_extra=False)
+    cells = {u.geo_num >> 32 << 32 for u in plans.unmatched(spark, sf0001).collect() if u.geo_num != -1}
+    store = plans.upsert_pois(spark, sf0001).collect()
+    key = ["geo_num", "geo_level", "floor", "typecode", "poi_index"]
+    inside = {tuple(r[k] for k in key): r for r in store if r.geo_num >> 32 << 32 in cells}
+    got = {tuple(r[k] for k in key): r for r in found.collect()}
+    assert got.keys() == {k for k, r in inside.items() if r.flag == "0"}
+    assert all((r.id, r.base, r.extra) == (inside[k].id, inside[k].base, inside[k].extra) for k, r in got.items())
+    rows = everything.collect()
+    assert len(rows) == len(inside) and all(r.extra is None for r in rows)

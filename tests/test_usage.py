@@ -110,6 +110,7 @@ def test_merge_schemas_keeps_every_record(spark, sf001):
     ("bucket_usage_events", plans.BUCKET_USAGE_EVENTS_SQL),
     ("monthly_usage_rollup", plans.MONTHLY_USAGE_ROLLUP_SQL),
     ("weekly_usage_rollup", plans.WEEKLY_USAGE_ROLLUP_SQL),
+    ("weekly_app_retention", plans.WEEKLY_APP_RETENTION_SQL),
     ("user_activity_spans", plans.USER_ACTIVITY_SPANS_SQL),
     ("usage_month_calendar", plans.USAGE_MONTH_CALENDAR_SQL),
 ])
