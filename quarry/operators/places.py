@@ -16,6 +16,7 @@ the geo term puts on the score, so neither needs all pairs.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,6 +25,7 @@ from quarry.functions import grid
 from quarry.functions.text import text_similarity
 from quarry.operators.components import connected_components
 from quarry.operators.relational import top_n_per_group
+from quarry.session import stored
 
 # Weights of the match score: name, address and first phone.
 MATCH_WEIGHTS = (0.9, 0.05, 0.05)
@@ -260,18 +262,19 @@ def similar_pois(pois: DataFrame, k: int = 20, group: str | None = None,
     Exact pruning: a pair sharing g leading code bits scores at most
     w_geo * g / 64 + w_type * t + w_name, where t is its type agreement. So
 
-    1. each place takes as seed the smallest grid block (a common code prefix of
+    1. each place takes as seeds the smallest grid block (a common code prefix of
        an even number of bits) that holds at least k + 1 places, and the same
        among places of its own type code; the (k+1)-th best seed score s is a
        lower bound of its final (k+1)-th score;
     2. a pair can only reach s when g >= (s - w_name - w_type * t) * 64 / w_geo,
        so for each agreement level t the place is joined with the places of the
        same type key in the block of that many bits (rounded down to even);
-    3. the union of those candidates holds every pair that can rank, and the
-       final top k + 1 is taken over it.
+    3. a pair of agreement t is looked at in the join of that level alone. It is
+       dropped where the lengths of its names already keep it below s, and after
+       scoring unless it reaches s, so few pairs leave the task that joins them.
 
-    Every step is an equi-join on (bits, prefix[, type key][, group]); no task
-    sees more than one block, and no all-pairs product is formed.
+    Every step is an equi-join on (bits, prefix[, type key][, group]); no
+    all-pairs product is formed.
     """
     w_type, w_name, w_geo = weights
     take = k + 1
@@ -280,70 +283,44 @@ def similar_pois(pois: DataFrame, k: int = 20, group: str | None = None,
     if group:
         base = base.filter(F.col(group).isNotNull())
     gcols = [group] if group else []
-    keys = _type_keys(F.col("typecode"))
-    places = base.select("id", "name", "typecode", "geo_num", *gcols,
-                         *[v.alias(n) for n, v in keys.items()])
-
-    levels = F.array(*[F.lit(b) for b in _LEVELS])
-    exploded = (places.select("*", F.explode(levels).alias("bits"))
-                .withColumn("prefix", _prefix("geo_num", "bits")))
-
-
+    fields = ["id", "name", "typecode", "geo_num"]
+    places = stored(base.select(*fields, *gcols, *[key.alias(n) for n, key in _type_keys(F.col("typecode")).items()]),
+                    "places")
+    blocks = (places.withColumn("bits", F.explode(F.array(*[F.lit(b) for b in _LEVELS])))
+              .withColumn("prefix", _prefix("geo_num", "bits")))
     block_keys = ["bits", "prefix", *gcols]
-
-    def seed_blocks(extra: list[str]) -> DataFrame:
-        """Per place, its smallest block (within equal ``extra`` keys) holding at least k + 1 places."""
-        keys = block_keys + extra
-        rows = exploded.filter(F.col(extra[0]).isNotNull()) if extra else exploded
-        counts = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("block_size"))
-        chosen = (rows.select("id", *keys).join(counts, keys).filter(F.col("block_size") >= take)
-                  .groupBy("id").agg(F.max("bits").alias("bits")))
-        return rows.select("id", *keys).join(chosen, ["id", "bits"])
-
-    cand_cols = ["id", "name", "typecode", "geo_num"]
-    cand = exploded.select(*block_keys, "t6", "t4", "t2",
-                           *[F.col(c).alias(f"c_{c}") for c in cand_cols])
-
-    def scored(pairs: DataFrame) -> DataFrame:
-        q = places.select(*[F.col(c).alias(f"q_{c}") for c in cand_cols])
-        with_q = pairs.join(q, "q_id")
-        a = {"geo": F.col("q_geo_num"), "code": F.col("q_typecode"), "name": F.col("q_name")}
-        b = {"geo": F.col("c_geo_num"), "code": F.col("c_typecode"), "name": F.col("c_name")}
-        return with_q.select(F.col("q_id").alias("id"), F.col("c_id").alias("simi_id"),
-                             similarity_score(a, b, weights).alias("score"))
-
     order = [F.col("score").desc(), F.col("simi_id").asc()]
-    # Two seeds: the nearest block of any places, and the nearest block of places
-    # with the same type code, whose pairs score higher and so give a higher bound.
-    seed_any = seed_blocks([]).join(cand.drop("t6", "t4", "t2"), block_keys)
-    seed_same = seed_blocks(["t6"]).join(cand.drop("t4", "t2"), block_keys + ["t6"])
-    seed_pairs = (seed_any.select(F.col("id").alias("q_id"), "c_id", "c_name", "c_typecode", "c_geo_num")
-                  .unionByName(seed_same.select(F.col("id").alias("q_id"), "c_id", "c_name", "c_typecode",
-                                                "c_geo_num"))
-                  .dropDuplicates(["q_id", "c_id"]))
-    seed_top = top_n_per_group(scored(seed_pairs), "id", order, take)
-    threshold = (seed_top.filter(F.col("rank") == take).select("id", F.col("score").alias("s")))
-    thresholds = places.select("id", *gcols, "t6", "t4", "t2", "geo_num").join(threshold, "id", "left") \
-        .withColumn("s", F.coalesce("s", F.lit(-1.0)))
-
-    full, four, two = TYPE_SCORES
-    classes = [("t6", full), ("t4", four), ("t2", two), (None, 0.0)]
+    a, b = ({"geo": F.col(f"{side}geo_num"), "code": F.col(f"{side}typecode"), "name": F.col(f"{side}name")}
+            for side in ("", "c_"))
+    score = similarity_score(a, b, weights)
+
+    def pairs(rows: DataFrame, type_key: list[str]) -> DataFrame:
+        """Rows with every place of their block (of ``bits`` bits) and type key beside them."""
+        others = blocks.select(*block_keys, *type_key, *[F.col(c).alias(f"c_{c}") for c in fields])
+        return rows.withColumn("prefix", _prefix("geo_num", "bits")).join(others, block_keys + type_key)
+
+    def seeds(type_key: list[str]) -> DataFrame:
+        """The k + 1 best places of the smallest block that holds so many."""
+        keys = block_keys + type_key
+        full = blocks.groupBy(*keys).agg(F.count(F.lit(1)).alias("size")).filter(F.col("size") >= take)
+        smallest = blocks.join(full, keys).groupBy("id").agg(F.max("bits").alias("bits"))
+        found = pairs(places.join(smallest, "id"), type_key)
+        return top_n_per_group(found.select("id", F.col("c_id").alias("simi_id"), score.alias("score")), "id", order, take)
+
+    best = seeds([]).unionByName(seeds(["t6"])).select("id", "simi_id", "score").distinct()
+    reached = top_n_per_group(best, "id", order, take).filter(F.col("rank") == take).select("id", F.col("score").alias("s"))
+    bounded = stored(places.join(reached, "id", "left").withColumn("s", F.coalesce("s", F.lit(-1.0))), "places-bounded")
+
+    lengths = F.length("name"), F.length("c_name")
+    name_limit = F.least(*lengths) / F.greatest(*lengths, F.lit(1))
+    geo = grid.common_leading_bits(a["geo"], b["geo"]) / 64.0
     parts = []
-    for key, t in classes:
-        need = F.ceil((F.col("s") - 1e-9 - w_name - w_type * t) * 64 / w_geo)
-        bits = F.least(F.greatest(need, F.lit(0)), F.lit(64))
-        bits = (F.floor(bits / 2) * 2).cast("int")
-        q = thresholds.select("id", *gcols, *([key] if key else []),
-                              bits.alias("bits"), F.col("geo_num"))
-        q = q.withColumn("prefix", _prefix("geo_num", "bits")).drop("geo_num")
-        if key:
-            q = q.filter(F.col(key).isNotNull())
-        join_keys = block_keys + ([key] if key else [])
-        parts.append(q.join(cand.drop(*[c for c in ("t6", "t4", "t2") if c != key]), join_keys)
-                     .select(F.col("id").alias("q_id"), "c_id", "c_name", "c_typecode", "c_geo_num"))
-    union = parts[0]
-    for part in parts[1:]:
-        union = union.unionByName(part)
-    pairs = union.dropDuplicates(["q_id", "c_id"])
-    top = top_n_per_group(scored(pairs), "id", order, take)
+    for type_key, t in zip((["t6"], ["t4"], ["t2"], []), (*TYPE_SCORES, 0.0)):
+        need = F.ceil((F.col("s") - 1e-6 - w_name - w_type * t) * 64 / w_geo)
+        bits = (F.floor(F.least(F.greatest(need, F.lit(0)), F.lit(64)) / 2) * 2).cast("int")
+        limit = w_type * t + w_name * name_limit + w_geo * geo + 1e-6
+        parts.append(pairs(bounded.withColumn("bits", bits), type_key)
+                     .filter((type_score(a["code"], b["code"]) == t) & (limit >= F.col("s")) & (score >= F.col("s")))
+                     .select("id", F.col("c_id").alias("simi_id"), score.alias("score")))
+    top = top_n_per_group(reduce(DataFrame.unionByName, parts), "id", order, take)
     return top.filter(F.col("score") != 1.0).select("id", "simi_id", "score")

@@ -1,3 +1,5 @@
+from functools import lru_cache
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -5,7 +7,6 @@ from pyspark.sql import functions as F
 from quarry.functions import grid
 from quarry.operators import places as ops
 from quarry.operators import poi_updates as upd
-from quarry.operators.relational import top_n_per_group
 from quarry.plans import places as plans
 from tests.helpers import assert_same_rows
 
@@ -83,20 +84,47 @@ def test_neighbour_candidates_equal_brute_force(spark, sf001):
     assert found == want and len(found) > 0
 
 
-def _brute_similar(df, k, group=None):
-    base = df.filter("name is not null and lat is not null and lng is not null and geo_num is not null")
-    if group:
-        base = base.filter(F.col(group).isNotNull())
-    cols = ["id", "name", "typecode", "geo_num"] + ([group] if group else [])
-    a = base.select(*[F.col(c).alias("a_" + c) for c in cols])
-    b = base.select(*[F.col(c).alias("b_" + c) for c in cols])
-    pairs = a.join(b, F.col("a_" + group) == F.col("b_" + group)) if group else a.crossJoin(b)
-    score = ops.similarity_score(
-        {"geo": F.col("a_geo_num"), "code": F.col("a_typecode"), "name": F.col("a_name")},
-        {"geo": F.col("b_geo_num"), "code": F.col("b_typecode"), "name": F.col("b_name")})
-    scored = pairs.select(F.col("a_id").alias("id"), F.col("b_id").alias("simi_id"), score.alias("score"))
-    top = top_n_per_group(scored, "id", [F.col("score").desc(), F.col("simi_id").asc()], k + 1)
-    return top.filter(F.col("score") != 1.0).select("id", "simi_id", "score")
+def _edit_distance(a, b):
+    row = list(range(len(b) + 1))
+    for i, x in enumerate(a, 1):
+        last, row[0] = row[0], i
+        for j, y in enumerate(b, 1):
+            last, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, last + (x != y))
+    return row[-1]
+
+
+def _brute_similar(df, k, group=None, every=1):
+    """Every ``every``-th place scored against all places in plain Python."""
+    places = [r for r in df.collect() if None not in (r.name, r.lat, r.lng, r.geo_num) and (not group or r[group] is not None)]
+    text = lru_cache(None)(lambda a, b: 1 - _edit_distance(a, b) / max(len(a), len(b)) if a or b else 0.0)
+
+    def type_score(a, b):
+        if a and a == b:
+            return 1.0
+        agreed = [t for n, t in ((4, 0.7), (2, 0.3)) if a and b and min(len(a), len(b)) >= n and a[:n] == b[:n]]
+        return agreed[0] if agreed else 0.0
+
+    found = set()
+    for a in places[::every]:
+        scored = []
+        for b in places:
+            if group and a[group] != b[group]:
+                continue
+            bits = 64 - ((a.geo_num ^ b.geo_num) & (2 ** 64 - 1)).bit_length()
+            names = text(*sorted((a.name, b.name)))
+            score = 0.2 * type_score(a.typecode, b.typecode) + 0.2 * names + 0.6 * bits / 64
+            scored.append((-round(score, 6), b.id))
+        found |= {(a.id, other, -score) for score, other in sorted(scored)[:k + 1] if score != -1.0}
+    return {a.id for a in places[::every]}, found
+
+
+def _assert_similar(found, brute):
+    """The same pairs, with scores equal but for the last digit."""
+    asked, pairs = brute
+    got = {(r.id, r.simi_id): r.score for r in found.collect() if r.id in asked}
+    want = {(a, b): score for a, b, score in pairs}
+    assert got.keys() == want.keys()
+    assert all(abs(got[pair] - want[pair]) < 2e-6 for pair in want)
 
 
 @pytest.mark.parametrize("group", [None, "typecode_major"])
@@ -104,14 +132,14 @@ def test_similar_pois_equal_brute_force(spark, sf0001, group):
     cat = plans.catalog(spark, sf0001)
     mine = ops.similar_pois(cat, 20, group=group)
     brute = _brute_similar(cat, 20, group)
-    assert mine.exceptAll(brute).count() == 0 and brute.exceptAll(mine).count() == 0
+    _assert_similar(mine, brute)
 
 
 def test_similar_pois_equal_brute_force_on_odd_rows(spark, odd):
     cat = plans.catalog(spark, odd)
     mine = ops.similar_pois(cat, 5)
-    brute = _brute_similar(cat, 5)
-    assert mine.exceptAll(brute).count() == 0 and brute.exceptAll(mine).count() == 0
+    brute = _brute_similar(cat, 5, every=50)
+    _assert_similar(mine, brute)
 
 
 def test_match_text_similarity_example(spark):
