@@ -3,7 +3,9 @@
 Each tree sends a document down a path of selected minwise tokens, so two documents with
 similarity s stay together for d steps with probability s^d. A node that holds few
 documents is a leaf: its members are compared exhaustively on their full shingle sets.
-Larger nodes branch on further tokens. Independent trees repeat this: at similarity 0.85
+Larger nodes branch on further tokens. A node that stays large is first linked in small
+blocks; documents that are then still apart are compared by pairs of blocks, so that every
+two of its members are either connected or compared. Independent trees repeat this: at similarity 0.85
 and four steps a pair shares a leaf of at least one of 20 trees with probability
 1 - 2e-6, and after eight steps with 0.998.
 """
@@ -23,8 +25,10 @@ from quarry.session import stored
 
 TREES = 20
 STEPS = 4       # tokens on a path before a node may be a leaf
-MAX_STEPS = 14  # nodes that are still large then hold near-identical documents
-LEAF = 200      # documents compared exhaustively at most
+MAX_STEPS = 14  # tokens on a path at most
+LEAF = 200      # documents of a node that is compared at once
+BLOCK, BLOCK_SHINGLES = 1000, 1 << 21  # documents and shingles in a block of a larger node, about
+WIDTH = 4096    # shingles counted at once
 FURTHER = 48    # minwise tokens for the steps after the first ones
 
 SETS = "id long, n_shingles long, set_key binary, nodes array<long>, tokens array<int>"
@@ -52,10 +56,14 @@ def _describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield out
 
 
-def _leaves(sets: DataFrame) -> DataFrame:
-    """(leaf, id): members of every leaf with two documents or more; leaves with equal members count once."""
-    rows = sets.select("id", F.posexplode("nodes").alias("tree", "node"))
-    found, step = [], STEPS
+def _leaves(sets: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+    """(leaf, id): members of every leaf with two documents or more; leaves with equal members count once.
+
+    Nodes that are large after the last step are dealt into small blocks here, and their
+    members are also returned as (node, id, n_shingles).
+    """
+    rows = sets.select("id", "n_shingles", F.posexplode("nodes").alias("tree", "node"))
+    found, step, crowded = [], STEPS, None
     while True:
         sizes = rows.groupBy("node").agg(
             F.count(F.lit(1)).alias("size"), F.min("id").alias("low"), F.max("id").alias("high"),
@@ -69,21 +77,23 @@ def _leaves(sets: DataFrame) -> DataFrame:
             break
         rows = rows.join(large, "node")
         if step == MAX_STEPS:
-            found.append(_blocks(rows))
+            crowded = stored(rows, "crowded")
+            found.append(_blocks(crowded))
             break
         if step == STEPS:
             rows = rows.join(sets.select("id", "tokens"), "id")
         token = F.get("tokens", (F.col("tree") * 7 + F.lit(step - STEPS)) % FURTHER)
-        rows = stored(rows.select("id", "tree", F.xxhash64("node", token).alias("node"), "tokens"), "branches")
+        rows = stored(rows.select("id", "n_shingles", "tree", F.xxhash64("node", token).alias("node"), "tokens"),
+                      "branches")
         step += 1
     out = found[0]
     for more in found[1:]:
         out = out.union(more)
-    return out
+    return out, None if crowded is None else crowded.select("node", "id", "n_shingles")
 
 
 def _blocks(rows: DataFrame) -> DataFrame:
-    """Nodes that no token splits, dealt into blocks that each also hold the node's first and last document."""
+    """Large nodes dealt into blocks that each also hold the node's first and last document."""
     count = F.ceil(F.col("size") / (LEAF - 2)).cast("long")
     own = rows.select(F.xxhash64("node", F.pmod(F.xxhash64("id", "tree"), count)).alias("leaf"), "id", "node", "low",
                       "high")
@@ -91,23 +101,60 @@ def _blocks(rows: DataFrame) -> DataFrame:
     return own.select("leaf", "id").union(shared).distinct()
 
 
+def _apart(crowded: DataFrame, components: DataFrame) -> DataFrame:
+    """(leaf, id): pairs of blocks that hold every two documents of a node that are not connected yet.
+
+    Members of a node's largest component need no comparison with each other, so their
+    blocks are only paired with blocks of the other members.
+    """
+    placed = stored(crowded.join(components, "id", "left").withColumn("component", F.coalesce("component", "id")), "apart")
+    parts = placed.groupBy("node", "component").agg(F.count(F.lit(1)).alias("n"), F.sum("n_shingles").alias("shingles"))
+    nodes = parts.groupBy("node").agg(F.max(F.struct("n", "shingles", "component")).alias("main"), F.sum("n").alias("n"),
+                                      F.sum("shingles").alias("shingles")).where("n > main.n")
+
+    def blocks(n, shingles):
+        return F.greatest(F.ceil(n / BLOCK), F.ceil(shingles / BLOCK_SHINGLES)).cast("long")
+    n, shingles = F.col("main.n"), F.col("main.shingles")
+    nodes = nodes.select("node", F.col("main.component").alias("main"), blocks(n, shingles).alias("joined"),
+                         blocks(F.col("n") - n, F.col("shingles") - shingles).alias("others"))
+    spread = F.xxhash64("id", "node")
+    block = F.when(F.col("component") == F.col("main"), F.col("others") + F.pmod(spread, "joined")).otherwise(
+        F.pmod(spread, "others"))
+    dealt = placed.join(nodes, "node").withColumn("block", block)
+    last = F.when(F.col("block") < F.col("others"), F.col("others") + F.col("joined")).otherwise(F.col("others")) - 1
+    return (dealt.select("node", "id", "block", F.explode(F.sequence(F.lit(0).cast("long"), last)).alias("other"))
+            .where("block <> other")
+            .select(F.xxhash64("node", F.least("block", "other"), F.greatest("block", "other")).alias("leaf"), "id"))
+
+
+def _common(sets: list[np.ndarray]) -> np.ndarray:
+    """How many shingles each two sets share, by products of 0/1 matrices over the shingles that several sets hold."""
+    _, column, count = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    shared = count[column] > 1
+    owner = np.repeat(np.arange(len(sets)), [len(s) for s in sets])[shared]
+    column = (np.cumsum(count > 1) - 1)[column[shared]]
+    order = np.argsort(column, kind="stable")
+    owner, column = owner[order], column[order]
+    common = np.zeros((len(sets), len(sets)), dtype=np.int64)
+    total = int((count > 1).sum())
+    for start in range(0, total, WIDTH):
+        low, high = np.searchsorted(column, (start, start + WIDTH))
+        part = np.zeros((len(sets), min(WIDTH, total - start)), dtype=np.float32)
+        part[owner[low:high], column[low:high] - start] = 1
+        common += (part @ part.T).astype(np.int64)
+    return common
+
+
 def _linked(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
     """Links that connect the members of a leaf exactly as all its similar pairs would."""
-    size = np.array([len(s) for s in sets])
-    values, place = np.unique(np.concatenate(sets), return_inverse=True)
-    starts = np.concatenate(([0], np.cumsum(size)[:-1]))
+    size, common = np.array([len(s) for s in sets]), _common(sets)
     group, links = np.arange(len(sets)), []
-    mark = np.zeros(len(values), dtype=np.int64)
     for i in range(1, len(sets)):
-        own = place[starts[i]:starts[i] + size[i]]
-        mark[own] = 1
-        common = np.add.reduceat(mark[place[:starts[i]]], starts[:i])
-        mark[own] = 0
-        similar = np.flatnonzero(100 * common >= percent * (size[:i] + size[i] - common))
+        both = common[i, :i]
+        similar = np.flatnonzero(100 * both >= percent * (size[:i] + size[i] - both))
         for other in np.unique(group[similar]):
             links.append((i, similar[group[similar] == other][0]))
             group[group == other] = i
-        group[i] = i
     return links
 
 
@@ -132,6 +179,12 @@ def _compare(percent: int):
     return compare
 
 
+def _links(leaves: DataFrame, rows: DataFrame, percent: int) -> DataFrame:
+    """(a, b): confirmed links between members of the same leaf."""
+    members = leaves.join(rows, "id").repartition("leaf").sortWithinPartitions("leaf")
+    return members.mapInPandas(_compare(percent), "a long, b long")
+
+
 def _with_end(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame | None]:
     yield from batches
     yield None
@@ -154,8 +207,11 @@ def near_copies(docs: DataFrame, percent: int = 85, id_col: str = "doc_id", text
     sets = (described.where("id is not null and set_key is not null").groupBy("n_shingles", "set_key")
             .agg(F.min("id").alias("id"), F.any_value("nodes").alias("nodes"), F.any_value("tokens").alias("tokens")))
     sets = stored(sets, "sets")
-    members = _leaves(sets).join(rows, "id").repartition("leaf").sortWithinPartitions("leaf")
-    links = members.mapInPandas(_compare(percent), "a long, b long")
+    leaves, crowded = _leaves(sets)
+    links = _links(leaves, rows, percent)
+    if crowded is not None:
+        links = stored(links, "confirmed")
+        links = links.union(_links(_apart(crowded, connected_components(links, "a", "b")), rows, percent))
     components = connected_components(links, "a", "b")
     first = (sets.select("n_shingles", "set_key", F.col("id").alias("first"))
              .join(components.withColumnRenamed("id", "first"), "first", "left")

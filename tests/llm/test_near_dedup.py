@@ -58,6 +58,15 @@ def test_large_groups_branch_and_split(spark):
     assert set(map(tuple, near_copies(docs).collect())) == brute_force(rows)
 
 
+def test_copies_that_only_resemble_their_original(spark):
+    """A made-up original with 10,000 edited copies: each is similar to it, but not to the other copies."""
+    rng = random.Random(6)
+    base = [f"w{i}" for i in range(300)]
+    rows = [(i, edited(base, rng, 4)) for i in range(10_001) if i != 5000] + [(5000, " ".join(base))]
+    got = near_copies(spark.createDataFrame(rows, "doc_id long, text string")).groupBy("component_id").count().collect()
+    assert max(r["count"] for r in got) >= 0.9 * len(rows)
+
+
 def test_odd_rows(spark):
     text = " ".join(f"w{i}" for i in range(100))
     rows = [(1, None, "x"), (2, " \t", "x"), (3, "One two", "x"), (4, "one  TWO", None), (5, text, "x"),
