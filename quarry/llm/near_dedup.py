@@ -5,14 +5,18 @@ similarity s stay together for d steps with probability s^d. A node that holds f
 documents is a leaf: its members are compared exhaustively on their full shingle sets.
 Larger nodes branch on further tokens. A node that stays large is first linked in small
 blocks; documents that are then still apart are compared by pairs of blocks, so that every
-two of its members are either connected or compared. Independent trees repeat this: at similarity 0.85
-and four steps a pair shares a leaf of at least one of 20 trees with probability
-1 - 2e-6, and after eight steps with 0.998.
+two of its members are either connected or compared.
+
+Independent trees repeat this, each with its own tokens. Paths end at the depth where the
+trees together still hold a pair at the threshold with probability ``RECALL``: at 85 percent
+after eight steps of 20 trees (0.998), at 80 percent after six (0.998).
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -23,22 +27,42 @@ from quarry.llm.shingles import MinHasher, mix, shingle_set
 from quarry.operators.components import connected_components
 from quarry.session import stored
 
-TREES = 20
+RECALL = 0.995  # least probability that a pair at the threshold shares a last node
+TREES = 20      # at least
 STEPS = 4       # tokens on a path before a node may be a leaf
 MAX_STEPS = 14  # tokens on a path at most
 LEAF = 200      # documents of a node that is compared at once
 BLOCK, BLOCK_SHINGLES = 1000, 1 << 21  # documents and shingles in a block of a larger node, about
 WIDTH = 4096    # shingles counted at once
-FURTHER = 48    # minwise tokens for the steps after the first ones
 
 SETS = "id long, n_shingles long, set_key binary, nodes array<long>, tokens array<int>"
 
 
-def _describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Set size, set identity, the node each tree reaches in the first steps, and further tokens."""
-    minhash = MinHasher(TREES * STEPS + FURTHER)
-    weight = mix(np.arange(1, STEPS + 1, dtype=np.uint64))
-    tree = mix(np.arange(101, 101 + TREES, dtype=np.uint64))
+class Forest(NamedTuple):
+    trees: int
+    first: int    # steps before a node may be a leaf
+    deepest: int  # steps on a path at most
+
+
+def _forest(percent: int) -> Forest:
+    """Trees and depths that keep ``RECALL`` for pairs that share ``percent`` percent of their shingles."""
+    similarity = min(percent, 99) / 100
+    trees = max(TREES, math.ceil(math.log(1 - RECALL) / math.log(1 - similarity)))
+    needed = 1 - (1 - RECALL) ** (1 / trees)  # probability that one tree has to keep a pair together with
+    deepest = max(1, min(MAX_STEPS, math.floor(math.log(needed) / math.log(similarity))))
+    return Forest(trees, min(STEPS, deepest), deepest)
+
+
+def _describe(forest: Forest):
+    """Set size, set identity, the node each tree reaches in the first steps, and each tree's further tokens."""
+    return lambda batches: _described(batches, forest)
+
+
+def _described(batches: Iterator[pd.DataFrame], forest: Forest) -> Iterator[pd.DataFrame]:
+    trees, steps = forest.trees, forest.first
+    minhash = MinHasher(trees * forest.deepest)
+    weight = mix(np.arange(1, steps + 1, dtype=np.uint64))
+    tree = mix(np.arange(101, 101 + trees, dtype=np.uint64))
     for batch in batches:
         rows = []
         for text in batch["text"]:
@@ -47,23 +71,23 @@ def _describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 rows.append((0, None, None, None))
                 continue
             low = minhash(values)
-            first = low[:TREES * STEPS].reshape(TREES, STEPS).astype(np.uint64)
+            first = low[:trees * steps].reshape(trees, steps).astype(np.uint64)
             nodes = mix((mix(first + weight) * weight).sum(axis=1, dtype=np.uint64) + tree)
             key = np.array([values.sum(dtype=np.uint64), mix(values).sum(dtype=np.uint64)]).tobytes()
-            rows.append((len(values), key, nodes.view(np.int64), low[TREES * STEPS:].view(np.int32)))
+            rows.append((len(values), key, nodes.view(np.int64), low[trees * steps:].view(np.int32)))
         out = pd.DataFrame(rows, columns=["n_shingles", "set_key", "nodes", "tokens"])
         out.insert(0, "id", batch["id"].array)
         yield out
 
 
-def _leaves(sets: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+def _leaves(sets: DataFrame, forest: Forest) -> tuple[DataFrame, DataFrame | None]:
     """(leaf, id): members of every leaf with two documents or more; leaves with equal members count once.
 
     Nodes that are large after the last step are dealt into small blocks here, and their
     members are also returned as (node, id, n_shingles).
     """
     rows = sets.select("id", "n_shingles", F.posexplode("nodes").alias("tree", "node"))
-    found, step, crowded = [], STEPS, None
+    found, step, crowded = [], forest.first, None
     while True:
         sizes = rows.groupBy("node").agg(
             F.count(F.lit(1)).alias("size"), F.min("id").alias("low"), F.max("id").alias("high"),
@@ -76,13 +100,13 @@ def _leaves(sets: DataFrame) -> tuple[DataFrame, DataFrame | None]:
         if large.isEmpty():
             break
         rows = rows.join(large, "node")
-        if step == MAX_STEPS:
+        if step == forest.deepest:
             crowded = stored(rows, "crowded")
             found.append(_blocks(crowded))
             break
-        if step == STEPS:
+        if step == forest.first:
             rows = rows.join(sets.select("id", "tokens"), "id")
-        token = F.get("tokens", (F.col("tree") * 7 + F.lit(step - STEPS)) % FURTHER)
+        token = F.get("tokens", F.col("tree") * (forest.deepest - forest.first) + (step - forest.first))
         rows = stored(rows.select("id", "n_shingles", "tree", F.xxhash64("node", token).alias("node"), "tokens"),
                       "branches")
         step += 1
@@ -203,11 +227,12 @@ def near_copies(docs: DataFrame, percent: int = 85, id_col: str = "doc_id", text
     component_id is null and it is kept. Other columns are ignored.
     """
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    described = stored(rows.mapInPandas(_describe, SETS), "shingles")
+    forest = _forest(percent)
+    described = stored(rows.mapInPandas(_describe(forest), SETS), "shingles")
     sets = (described.where("id is not null and set_key is not null").groupBy("n_shingles", "set_key")
             .agg(F.min("id").alias("id"), F.any_value("nodes").alias("nodes"), F.any_value("tokens").alias("tokens")))
     sets = stored(sets, "sets")
-    leaves, crowded = _leaves(sets)
+    leaves, crowded = _leaves(sets, forest)
     links = _links(leaves, rows, percent)
     if crowded is not None:
         links = stored(links, "confirmed")

@@ -3,7 +3,7 @@
 import random
 import re
 
-from quarry.llm.near_dedup import near_copies, without_near_copies
+from quarry.llm.near_dedup import _forest, near_copies, without_near_copies
 
 
 def brute_force(rows, percent=85):
@@ -64,7 +64,13 @@ def test_copies_that_only_resemble_their_original(spark):
     base = [f"w{i}" for i in range(300)]
     rows = [(i, edited(base, rng, 4)) for i in range(10_001) if i != 5000] + [(5000, " ".join(base))]
     got = near_copies(spark.createDataFrame(rows, "doc_id long, text string")).groupBy("component_id").count().collect()
-    assert max(r["count"] for r in got) >= 0.9 * len(rows)
+    assert max(r["count"] for r in got) >= 0.99 * len(rows)
+
+
+def test_deepest_nodes_keep_similar_pairs():
+    for percent in range(5, 101, 5):
+        trees, first, deepest = _forest(percent)
+        assert 1 <= first <= deepest and 1 - (1 - (percent / 100) ** deepest) ** trees >= 0.995 - 1e-9
 
 
 def test_odd_rows(spark):
