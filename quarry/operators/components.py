@@ -37,4 +37,4 @@ def connected_components(links: DataFrame, left: str, right: str) -> DataFrame:
         low = _smallest(large)
         small = (large.join(low, "a").where("b <> low").select(F.col("b").alias("a"), F.col("low").alias("b"))
                  .union(low.select("a", "low")).distinct())
-        current = stored(small, "links")
+        current = stored(small, "links", 2 * state[0])

@@ -57,14 +57,18 @@ def shared_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
+ROWS_PER_TASK = 200_000  # that one task writes where the number of rows is known
+
+
+def stored(df: DataFrame, name: str, rows: int | None = None) -> DataFrame:
     """Writes ``df`` to a new folder under the shared folder and reads it back.
 
     Cuts the lineage of a result that several later steps read: it is computed once,
-    and a lost executor costs a re-read rather than a recomputation.
+    and a lost executor costs a re-read rather than a recomputation. With ``rows``, the
+    most rows that ``df`` can have, a small result is written as few files.
     """
     path = f"{shared_root(df.sparkSession)}/stored/{name}-{uuid.uuid4().hex}"
-    df.write.parquet(path)
+    (df if rows is None else df.coalesce(rows // ROWS_PER_TASK + 1)).write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
