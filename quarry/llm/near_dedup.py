@@ -87,28 +87,31 @@ def _leaves(sets: DataFrame, forest: Forest) -> tuple[DataFrame, DataFrame | Non
     members are also returned as (node, id, n_shingles).
     """
     rows = sets.select("id", "n_shingles", F.posexplode("nodes").alias("tree", "node"))
-    found, step, crowded = [], forest.first, None
+    found, step, crowded, count = [], forest.first, None, None
     while True:
         sizes = rows.groupBy("node").agg(
             F.count(F.lit(1)).alias("size"), F.min("id").alias("low"), F.max("id").alias("high"),
             F.bit_xor(F.xxhash64("id")).alias("members")).where("size > 1")
-        sizes = stored(sizes, "nodes")
+        sizes = stored(sizes, "nodes", count)
         small = (sizes.where(F.col("size") <= LEAF).groupBy("size", "low", "high", "members")
                  .agg(F.min("node").alias("node")))
         found.append(rows.join(small, "node").select(F.col("node").alias("leaf"), "id"))
         large = sizes.where(F.col("size") > LEAF).select("node", "size", "low", "high")
-        if large.isEmpty():
+        count = large.agg(F.sum("size")).first()[0]
+        if not count:
             break
         rows = rows.join(large, "node")
         if step == forest.deepest:
-            crowded = stored(rows, "crowded")
+            crowded = stored(rows, "crowded", count)
             found.append(_blocks(crowded))
             break
         if step == forest.first:
-            rows = rows.join(sets.select("id", "tokens"), "id")
-        token = F.get("tokens", F.col("tree") * (forest.deepest - forest.first) + (step - forest.first))
+            further = forest.deepest - forest.first  # tokens of each tree
+            own = F.slice("tokens", F.col("tree") * further + 1, further)
+            rows = rows.join(sets.select("id", "tokens"), "id").withColumn("tokens", own)
+        token = F.get("tokens", F.lit(step - forest.first))
         rows = stored(rows.select("id", "n_shingles", "tree", F.xxhash64("node", token).alias("node"), "tokens"),
-                      "branches")
+                      "branches", count)
         step += 1
     out = found[0]
     for more in found[1:]:
@@ -235,8 +238,8 @@ def near_copies(docs: DataFrame, percent: int = 85, id_col: str = "doc_id", text
     leaves, crowded = _leaves(sets, forest)
     links = _links(leaves, rows, percent)
     if crowded is not None:
-        links = stored(links, "confirmed")
-        links = links.union(_links(_apart(crowded, connected_components(links, "a", "b")), rows, percent))
+        parts = stored(connected_components(links, "a", "b"), "parts")
+        links = parts.select("id", "component").union(_links(_apart(crowded, parts), rows, percent)).toDF("a", "b")
     components = connected_components(links, "a", "b")
     first = (sets.select("n_shingles", "set_key", F.col("id").alias("first"))
              .join(components.withColumnRenamed("id", "first"), "first", "left")
