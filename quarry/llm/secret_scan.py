@@ -2,8 +2,9 @@
 
 The field tags every token as the begin of a secret, inside one or outside, from its shape,
 the neighbouring words and features of the whole text. It learns from what the patterns
-find. Some windows hide the neighbours, some spell the secret in another alphabet, and
-others show tokens that merely resemble secrets, so it also finds those that no pattern names.
+find, and from made-up values of the usual layouts that stand between ordinary words, where
+nothing but their own shape tells them. Other windows show tokens that merely resemble secrets. So
+it also finds those that no pattern names.
 """
 
 from __future__ import annotations
@@ -17,6 +18,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.operators.relational import top_n_per_group
+
 KINDS = ("assign", "access", "hex")
 ASSIGN = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 _ASSIGN = re.compile(ASSIGN, re.IGNORECASE | re.ASCII)
@@ -32,6 +35,9 @@ LONG = 16                           # characters from which a word is shown as a
 WORDS = 1024                        # hashed neighbouring words
 BEGIN, INSIDE, OUTSIDE = range(3)
 _ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789"
+# Alphabet, fixed start and length of made-up secrets; 0 stands for the length of the secret that they come from.
+LAYOUTS = [(_ALPHABET, "", 0), (_ALPHABET, "pk_test_", 24), (_ALPHABET + "+/", "", 40), (_ALPHABET, "", 20),
+           (_ALPHABET[26:], "", 32), (_ALPHABET[:26] + _ALPHABET[52:], "", 24), (_ALPHABET + "_-", "key-", 32)]
 _NEAR = (-2, -1, 1)
 _OWN, _FILE = 160, 4
 _SIZE = _OWN + len(_NEAR) * WORDS + _FILE
@@ -51,9 +57,9 @@ def _own_features(token: str) -> tuple[int, int, int]:
     """The token's characters and length together, how often letters and digits alternate, and whether it is hex."""
     size = min(7, (len(token) - 1).bit_length())
     if token.isalpha() and token[1:].islower():  # an ordinary word
-        classes, changes, count = 2 + 4 * token[0].isupper(), int(token[0].isupper()), min(len(token), 200)
+        classes, changes, count = 2 + 4 * token[0].isupper(), int(token[0].isupper()), len(token)
     else:
-        kinds = ["d" if c.isdigit() else "l" if c.islower() else "u" if c.isupper() else "s" for c in token[:200]]
+        kinds = ["d" if c.isdigit() else "l" if c.islower() else "u" if c.isupper() else "s" for c in token]
         classes = sum(bit for bit, k in zip((1, 2, 4, 8), "dlus") if k in kinds)
         changes, count = sum(a != b for a, b in zip(kinds, kinds[1:])), len(kinds)
     return classes * 8 + size, 128 + min(15, 16 * changes // count), 144 + 8 * (not token.strip("0123456789abcdef")) + size
@@ -74,9 +80,10 @@ def _features(tokens: list[str], at: int, file: int, neighbours: bool) -> list[i
     return [*_own_features(tokens[at]), *([file, *near] if neighbours else [])]
 
 
-def _respelt(secret: str) -> str:
-    """A value as long as ``secret`` in letters of both cases and digits, always the same for it."""
-    return "".join(_ALPHABET[crc32(f"{secret}{i}".encode()) % len(_ALPHABET)] for i in range(len(secret)))
+def _respelt(secret: str, layout: int = 0) -> str:
+    """A made-up value in one of ``LAYOUTS``, always the same for a secret."""
+    alphabet, start, size = LAYOUTS[layout]
+    return start + "".join(alphabet[crc32(f"{secret}{i}".encode()) % len(alphabet)] for i in range(size or len(secret)))
 
 
 def _windows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -103,6 +110,14 @@ def _windows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 for shown in (tokens, other_spelling) if tags[at] != OUTSIDE else (tokens,):
                     for neighbours in (True, False):
                         rows.append(([int(tags[i]) for i in span], [_features(shown, i, file, neighbours) for i in span]))
+            for k, at in enumerate(secret[:4]):
+                for layout in range(len(LAYOUTS)):
+                    place = (k * len(LAYOUTS) + layout + 1) * len(tokens) // (4 * len(LAYOUTS) + 1)
+                    span = range(max(0, place - SIDE), min(len(tokens), place + SIDE + 1))
+                    if (tags[span.start:span.stop] == OUTSIDE).all():
+                        shown = [*tokens[:place], _respelt(tokens[at], layout), *tokens[place + 1:]]
+                        rows.append(([BEGIN if i == place else OUTSIDE for i in span],
+                                     [_features(shown, i, file, True) for i in span]))
         yield pd.DataFrame(rows, columns=["tags", "features"])
 
 
@@ -230,13 +245,14 @@ class Tagger:
 
 
 def fitted_field(docs: DataFrame, text_col: str = "text"):
-    """A field fitted on at most 400 texts in which a pattern may match and 200 others, picked by hash."""
+    """A field fitted on at most 400 distinct texts in which a pattern may match and 200 others, picked by hash."""
     text = F.col(text_col)
     likely = F.coalesce(text.rlike(f"(?i:{ASSIGN.replace('+)', '{8})')})|AKIA[A-Z0-9]{{12}}|[0-9a-f]{{32}}"), F.lit(False))
-    rows = docs.select(text.alias("text"), likely.alias("likely"))
-    parts = [rows.where(F.col("likely") == with_).orderBy(F.xxhash64("text")).limit(n).select("text")
-             for with_, n in ((True, WITH_SECRETS), (False, WITHOUT))]
-    windows = parts[0].union(parts[1]).mapInPandas(_windows, "tags array<int>, features array<array<int>>").toPandas()
+    hashes = docs.select(F.xxhash64(text).alias("hash"), likely.alias("likely")).distinct()
+    chosen = top_n_per_group(hashes, "likely", F.col("hash"), WITH_SECRETS).where(F.col("likely") | (F.col("rank") <= WITHOUT))
+    texts = (docs.select(F.xxhash64(text).alias("hash"), text.alias("text")).join(F.broadcast(chosen), "hash")
+             .groupBy("hash").agg(F.min("text").alias("text")))
+    windows = texts.mapInPandas(_windows, "tags array<int>, features array<array<int>>").toPandas()
     return fit_field(list(windows["tags"]), list(windows["features"]))
 
 
