@@ -27,7 +27,7 @@ BEST = 10
 BLOCK = 64            # documents in a block of a posting list, about
 GROUP_TERMS = 512     # distinct terms of the items that are searched together; one long item may have more
 CELLS = 1 << 22       # documents of a slice times terms of a group, at most
-SEEDS = 4096          # documents that give the first bounds for an item's tenth score
+SEEDS = 4096          # documents, about, that give the first bounds for an item's tenth score
 BATCH_CHARS = 1 << 23  # characters of the items that are shipped to the tasks at once
 
 # Letters and digits stay, A-Z in lower case; other ASCII characters part terms. Bytes from 0x80 on belong to letters.
@@ -179,7 +179,7 @@ def _found(docs: DataFrame, batch: list[tuple[int, str]]) -> DataFrame:
     positions = np.array([position for position, _ in batch], dtype=np.int64)
 
     ranked = counted.where("id is not null and size(terms) > 0")
-    seeds = ranked.orderBy(F.xxhash64("id")).limit(SEEDS)
+    seeds = ranked.where(F.pmod(F.xxhash64("id"), F.lit(max(1, documents // SEEDS))) == 0)
     first = _top(seeds.mapInPandas(_best(corpus, items, np.zeros(len(items)), positions), FOUND))
     place, least = {p: i for i, p in enumerate(positions.tolist())}, np.zeros(len(items))
     for row in first.where(F.col("rank") == BEST).toLocalIterator():
