@@ -80,7 +80,7 @@ def _described(batches: Iterator[pd.DataFrame], forest: Forest) -> Iterator[pd.D
         yield out
 
 
-def _leaves(sets: DataFrame, forest: Forest) -> tuple[DataFrame, DataFrame | None]:
+def _leaves(sets: DataFrame, described: DataFrame, forest: Forest) -> tuple[DataFrame, DataFrame | None]:
     """(leaf, id): members of every leaf with two documents or more; leaves with equal members count once.
 
     Nodes that are large after the last step are dealt into small blocks here, and their
@@ -108,7 +108,10 @@ def _leaves(sets: DataFrame, forest: Forest) -> tuple[DataFrame, DataFrame | Non
         if step == forest.first:
             further = forest.deepest - forest.first  # tokens of each tree
             own = F.slice("tokens", F.col("tree") * further + 1, further)
-            rows = rows.join(sets.select("id", "tokens"), "id").withColumn("tokens", own)
+            # Few documents branch, so tokens stay out of the shuffles before.
+            tokens = (described.join(rows.select("id").distinct(), "id", "left_semi").where("tokens is not null")
+                      .groupBy("id", "set_key").agg(F.any_value("tokens").alias("tokens")).drop("set_key"))
+            rows = rows.join(tokens, "id").withColumn("tokens", own)
         token = F.get("tokens", F.lit(step - forest.first))
         rows = stored(rows.select("id", "n_shingles", "tree", F.xxhash64("node", token).alias("node"), "tokens"),
                       "branches", count)
@@ -233,9 +236,9 @@ def near_copies(docs: DataFrame, percent: int = 85, id_col: str = "doc_id", text
     forest = _forest(percent)
     described = stored(rows.mapInPandas(_describe(forest), SETS), "shingles")
     sets = (described.where("id is not null and set_key is not null").groupBy("n_shingles", "set_key")
-            .agg(F.min("id").alias("id"), F.any_value("nodes").alias("nodes"), F.any_value("tokens").alias("tokens")))
+            .agg(F.min("id").alias("id"), F.any_value("nodes").alias("nodes")))
     sets = stored(sets, "sets")
-    leaves, crowded = _leaves(sets, forest)
+    leaves, crowded = _leaves(sets, described, forest)
     links = _links(leaves, rows, percent)
     if crowded is not None:
         parts = stored(connected_components(links, "a", "b"), "parts")
