@@ -255,8 +255,8 @@ def near_copies(docs: DataFrame, percent: int = 85, id_col: str = "doc_id", text
 
 def without_near_copies(docs: DataFrame, percent: int = 85, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The input rows less those that a smaller id of their component stands for."""
-    dropped = near_copies(docs, percent, id_col, text_col).where("not kept").select(F.col(id_col).alias("dropped"))
-    return docs.join(dropped.distinct(), docs[id_col] == F.col("dropped"), "left_anti")
+    dropped = near_copies(docs, percent, id_col, text_col).where("not kept").select(id_col).distinct()
+    return docs.join(dropped, id_col, "left_anti").select(*[F.col(f"`{c}`") for c in docs.columns])
 
 
 def document_near_copies(spark: SparkSession, data_dir: str) -> DataFrame:

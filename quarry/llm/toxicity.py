@@ -129,8 +129,8 @@ def fitted(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE, id_col: str
     chosen = (labels.where(F.col(id_col).isNotNull() & F.col(label_col).isNotNull())
               .select(F.col(id_col).alias("labelled"), F.col(label_col).cast("int").alias("label"))
               .orderBy(F.xxhash64("labelled"), "labelled").limit(sample))
-    texts = docs.join(F.broadcast(chosen), docs[id_col] == F.col("labelled"))
-    rows = (texts.select("labelled", "label", F.col(text_col).alias("text"))
+    texts = docs.select(F.col(id_col).alias("labelled"), F.col(text_col).alias("text")).join(F.broadcast(chosen), "labelled")
+    rows = (texts.select("labelled", "label", "text")
             .mapInPandas(_labelled_terms, "label int, terms binary").toPandas())
     if not len(rows):
         return Machine(0.0, np.zeros(TERMS), np.zeros((TERMS, FACTORS)))
