@@ -6,9 +6,15 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # An integer as written in the raw files: an optional minus sign, then digits.
-INTEGER_PATTERN = r"^-?[0-9]+$"
+INTEGER_PATTERN = r"^-?[0-9]+\z"
 # A signed 64-bit integer has at most 19 digits.
-LONG_PATTERN = r"^-?[0-9]{1,19}$"
+LONG_PATTERN = r"^-?[0-9]{1,19}\z"
+BLANKS = " \t\n\x0b\f\r"
+
+
+def trimmed(col: Column | str) -> Column:
+    """The text without white space at its ends: blanks, tabs and line breaks."""
+    return F.trim(col, F.lit(BLANKS))
 
 
 def split_literal(col: Column | str, sep: str) -> Column:

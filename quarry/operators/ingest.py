@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarry.functions.text import is_integer_text, split_literal
+from quarry.functions.text import is_integer_text, split_literal, trimmed
 
 # The ten half-star values a valid rating may take.
 HALF_STARS = [0.5, 1.0, 1.5, 2.0, 2.5, 3.0, 3.5, 4.0, 4.5, 5.0]
@@ -22,13 +22,13 @@ def clean_movies(movies: DataFrame) -> tuple[DataFrame, DataFrame]:
 
     A movie_id seen with different rows keeps the row with the smallest title.
     """
-    trimmed = movies.select("movie_id", F.trim("title").alias("title"), "genres")
+    titled = movies.select("movie_id", trimmed("title").alias("title"), "genres")
     ok = F.col("title").isNotNull() & (F.length("title") > 0)
-    accepted = (trimmed.filter(ok)
+    accepted = (titled.filter(ok)
                 .groupBy("movie_id")
                 .agg(F.min(F.struct("title", "genres")).alias("m"))
                 .select("movie_id", "m.title", "m.genres"))
-    rejected = trimmed.filter(~ok).withColumn("reason", F.lit("title"))
+    rejected = titled.filter(~ok).withColumn("reason", F.lit("title"))
     return accepted, rejected
 
 
@@ -53,9 +53,9 @@ def parse_tag_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """
     f = split_literal("line", ",")
     n = F.size(f)
-    first, second, last = F.trim(F.get(f, 0)), F.trim(F.get(f, 1)), F.trim(F.element_at(f, -1))
+    first, second, last = trimmed(F.get(f, 0)), trimmed(F.get(f, 1)), trimmed(F.element_at(f, -1))
     middle = F.slice(f, 3, F.greatest(n - 3, F.lit(0)))
-    tag = F.trim(F.regexp_replace(F.array_join(middle, ""), '"', ""))
+    tag = trimmed(F.regexp_replace(F.array_join(middle, ""), '"', ""))
     parsed = lines.select("line_no", "line", n.alias("n"), first.alias("u"), second.alias("m"),
                           last.alias("t"), tag.alias("tag"))
     reason = (F.when(F.col("line").endswith(","), F.lit("trailing comma"))
@@ -85,7 +85,7 @@ def movie_attributes(movies: DataFrame, default_year: int = 1994, max_genres: in
     there is none or it is below 1000; genres are the first ``max_genres``
     pipe-separated entries (an empty list for null).
     """
-    year_text = F.regexp_extract("title", r"^.* \(([0-9]{4})\)", 1)
+    year_text = F.regexp_extract("title", r"(?s)^.* \(([0-9]{4})\)", 1)
     year = year_text.try_cast("int")
     year = F.when(year.isNull() | (year < 1000), F.lit(default_year)).otherwise(year)
     genres = F.when(F.col("genres").isNull(), F.array().cast("array<string>")).otherwise(

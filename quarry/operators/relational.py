@@ -35,14 +35,6 @@ def top_k(df: DataFrame, order: Sequence[Column] | Column, k: int) -> DataFrame:
     return df.orderBy(*_cols(order)).limit(k)
 
 
-def sort_rows(df: DataFrame, order: Sequence[Column] | Column) -> DataFrame:
-    """Global sort (range-partitioned, so it scales with the data)."""
-    return df.orderBy(*_cols(order))
-
-
-def limit_rows(df: DataFrame, key: Sequence[ColumnOrName] | ColumnOrName, n: int) -> DataFrame:
-    """n rows, chosen deterministically as the first n by ``key``."""
-    return df.orderBy(*_cols(key)).limit(n)
 
 
 def table_totals(df: DataFrame, value: str, count_name: str = "n", sum_name: str = "total") -> DataFrame:
@@ -88,27 +80,8 @@ def approx_distinct_count_by_key(df: DataFrame, key: Sequence[str] | str, value:
     return df.groupBy(*_cols(key)).agg(F.hll_sketch_estimate(sketch).cast("double").alias(name))
 
 
-def join_on_key(left: DataFrame, right: DataFrame, key: Sequence[str] | str,
-                order: Sequence[Column] | Column | None = None) -> DataFrame:
-    """Inner equi-join, optionally ordered."""
-    out = left.join(right, _cols(key), "inner")
-    return out.orderBy(*_cols(order)) if order is not None else out
-
-
-def known_rows(requests: DataFrame, known: DataFrame, key: Sequence[str] | str) -> DataFrame:
-    """Rows of ``requests`` whose key occurs in ``known`` (semi-join)."""
-    return requests.join(known.select(*_cols(key)), _cols(key), "left_semi")
-
-
-def unknown_rows(requests: DataFrame, known: DataFrame, key: Sequence[str] | str) -> DataFrame:
-    """Rows of ``requests`` whose key does not occur in ``known`` (anti-join)."""
-    return requests.join(known.select(*_cols(key)), _cols(key), "left_anti")
 
 
-def apply_sql_function(spark: SparkSession, df: DataFrame, view: str, sql: str) -> DataFrame:
-    """Run a SQL statement over ``df`` registered as a temporary view."""
-    df.createOrReplaceTempView(view)
-    return spark.sql(sql)
 
 
 def global_positions(df: DataFrame, order: Sequence[Column], name: str = "position") -> DataFrame:

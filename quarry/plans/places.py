@@ -16,7 +16,8 @@ from quarry.operators import places as ops
 from quarry.operators import poi_updates as upd
 from quarry.operators import text_lines
 from quarry.session import Workspace
-from quarry.sources.tables import copy_table, overwrite_rows, read_table, replace_table, write_json_lines
+from quarry.sources.tables import (copy_table, current_table, input_state, overwrite_rows, read_table, replace_table,
+                                   write_json_lines)
 
 # Type-code prefixes of the type lookup job.
 TYPE_PREFIXES = ["05", "0601", "141201"]
@@ -115,11 +116,12 @@ def lookup_stored_pois(spark: SparkSession, data_dir: str, lang: int = 0, active
                        with_extra: bool = True) -> DataFrame:
     """Places of the updated store of one language in the cells that hold unmatched places."""
     ws = Workspace.for_inputs(spark, data_dir)
-    if lang == 0 and not spark.catalog.tableExists(ws.table(PLACE_STORES[lang])):
-        upsert_pois(spark, data_dir)
+    store = current_table(ws, PLACE_STORES[lang], input_state(spark, data_dir, "poi_updates"))
+    if store is None:  # the updates feed the Chinese store; the English one is empty until something fills it
+        store = upsert_pois(spark, data_dir)
+        store = store if lang == 0 else store.limit(0)
     cells = ops.query_cells(unmatched(spark, data_dir), LOOKUP_LEVEL)
-    return ops.stored_places_in_cells(spark.table(ws.table(PLACE_STORES[lang])), cells, LOOKUP_LEVEL, active_only,
-                                      with_extra)
+    return ops.stored_places_in_cells(store, cells, LOOKUP_LEVEL, active_only, with_extra)
 
 
 def export_match_json(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -182,17 +184,12 @@ def upsert_pois(spark: SparkSession, data_dir: str) -> DataFrame:
     The attribute log and the snapshot are written to new folders on each run,
     so the snapshot being read is never overwritten.
     """
-    ws = Workspace.for_inputs(spark, data_dir)
+    ws, state = Workspace.for_inputs(spark, data_dir), input_state(spark, data_dir, "poi_updates")
     validated = upd.validate_updates(read_table(spark, data_dir, "poi_updates"))
     accepted = validated.filter(F.col("status") == "accepted")
     empty = spark.createDataFrame([], upd.ATTRIBUTE_LOG_SCHEMA)
-    log = upd.apply_updates(empty, accepted)
-    log_path = ws.fresh_path("snapshots", "poi_attribute_log")
-    log.write.parquet(log_path)
-    snapshot = upd.place_snapshot(spark.read.parquet(log_path))
-    path = ws.fresh_path("snapshots", "pois_upserted")
-    snapshot.write.mode("overwrite").option("path", path).saveAsTable(ws.table("pois_upserted"))
-    return spark.table(ws.table("pois_upserted"))
+    log = replace_table(ws, upd.apply_updates(empty, accepted), "poi_attribute_log")
+    return replace_table(ws, upd.place_snapshot(log), PLACE_STORES[0], inputs=state)
 
 
 def copy_poi_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,15 +17,52 @@ def read_table(spark: SparkSession, data_dir: str, name: str, columns: Iterable[
     return df.select(*columns) if columns else df
 
 
+OLD_VERSIONS = 2      # of a table that stay readable beside the current one
+INPUTS = "quarry.inputs"  # table property: what the table was derived from
+_versions: dict[str, list[str]] = defaultdict(list)  # folders that this process wrote, by table
+
+
+def input_state(spark: SparkSession, data_dir: str, *names: str) -> str:
+    """A fingerprint of raw tables: it changes when one of their files is added, removed or rewritten.
+
+    Only names, sizes and times of files are read, never their contents.
+    """
+    folder = data_dir.rstrip("/")
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(
+        [f"{folder}/{name}.parquet" for name in names])
+    count, low, high = files.select(F.xxhash64("path", "length", "modificationTime").alias("h")).agg(
+        F.count("h"), F.sum(F.shiftright("h", 32)), F.sum(F.col("h").bitwiseAND(0xFFFFFFFF))).first()
+    return f"{','.join(names)}:{count}:{low}:{high}"
+
+
+def current_table(ws: Workspace, name: str, inputs: str) -> DataFrame | None:
+    """The stored table if it was derived from raw tables in just this state, else None."""
+    table = ws.table(name)
+    if not ws.spark.catalog.tableExists(table):
+        return None
+    found = {r["key"]: r["value"] for r in ws.spark.sql(f"SHOW TBLPROPERTIES {table}").collect()}
+    return ws.spark.table(table) if found.get(INPUTS) == inputs else None
+
+
+def _remove_old_versions(ws: Workspace, name: str) -> None:
+    made = _versions[ws.table_path(name)]
+    while len(made) > OLD_VERSIONS + 1:
+        path = ws.spark._jvm.org.apache.hadoop.fs.Path(made.pop(0))
+        path.getFileSystem(ws.spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def replace_table(ws: Workspace, df: DataFrame, name: str, partition_by: Iterable[str] | None = None,
-                  sort_within: Iterable[str] | None = None) -> DataFrame:
+                  sort_within: Iterable[str] | None = None, inputs: str | None = None) -> DataFrame:
     """Create or replace a catalog table with ``df`` and return the stored table.
 
     Each version is written to a new folder under the workspace and the catalog
     entry is pointed at it, so readers of the previous version (including lazy
-    DataFrames built on it) are never overwritten under their feet.
+    DataFrames built on it) are never overwritten under their feet. Of the versions
+    that this process wrote, the last ``OLD_VERSIONS`` stay and older ones are removed;
+    folders of earlier processes are left to whoever cleans the workspace.
     ``sort_within`` orders rows inside each file so that min/max statistics
-    prune row groups on that key.
+    prune row groups on that key. ``inputs`` records the ``input_state`` of the raw tables
+    behind ``df``, for ``current_table``.
     """
     out = df
     if sort_within:
@@ -34,6 +72,10 @@ def replace_table(ws: Workspace, df: DataFrame, name: str, partition_by: Iterabl
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.saveAsTable(ws.table(name))
+    if inputs:
+        ws.spark.sql(f"ALTER TABLE {ws.table(name)} SET TBLPROPERTIES ('{INPUTS}' = '{inputs}')")
+    _versions[ws.table_path(name)].append(path)
+    _remove_old_versions(ws, name)
     return ws.spark.table(ws.table(name))
 
 
@@ -83,12 +125,6 @@ def copy_table(ws: Workspace, source: str, target: str) -> DataFrame:
     return replace_table(ws, ws.spark.table(ws.table(source)), target)
 
 
-def query_tables(spark: SparkSession, sql: str, views: dict[str, DataFrame]) -> DataFrame:
-    """Run SQL over DataFrames registered as temporary views under the given names."""
-    for name, df in views.items():
-        df.createOrReplaceTempView(name)
-    return spark.sql(sql)
-
 
 def read_delimited(spark: SparkSession, path: str, schema: str, sep: str = ",", header: bool = False) -> DataFrame:
     """Delimited text with a declared schema; quote-aware, malformed lines dropped."""
@@ -96,31 +132,8 @@ def read_delimited(spark: SparkSession, path: str, schema: str, sep: str = ",",
             .option("mode", "DROPMALFORMED").csv(path))
 
 
-def read_csv_header(spark: SparkSession, path: str) -> DataFrame:
-    """CSV with a header line, every column as a string."""
-    return spark.read.option("header", True).csv(path)
-
 
 def read_json(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
     """JSON lines; the schema is inferred only when none is given."""
     reader = spark.read.schema(schema) if schema else spark.read
     return reader.json(path)
-
-
-def read_documents(spark: SparkSession, source: str, options: dict[str, str] | None = None,
-                   schema: str | None = None) -> DataFrame:
-    """A document collection through a Spark source (for example ``mongodb`` with its
-    connector on the classpath, or ``json`` for an exported collection)."""
-    reader = spark.read.format(source).options(**(options or {}))
-    if schema:
-        reader = reader.schema(schema)
-    return reader.load()
-
-
-def write_text(df: DataFrame, path: str, sep: str = "\t", files: int | None = None) -> None:
-    """Rows as text lines, columns joined by ``sep``; ``files`` fixes the file count."""
-    line = F.concat_ws(sep, *[F.col(c).cast("string") for c in df.columns]).alias("value")
-    out = df.select(line)
-    if files:
-        out = out.repartition(files)
-    out.write.mode("errorifexists").text(path)
