@@ -213,6 +213,20 @@ def stored_places_in_cells(store: DataFrame, cells: DataFrame, level: int, activ
         "cell", "geo_num", "geo_level", "floor", "typecode", "poi_index", "id", "base", extra.alias("extra"))
 
 
+def answer_cell_requests(store: DataFrame, requests: DataFrame) -> DataFrame:
+    """Stored places of every request (lang, level, cell), cells of any levels in one go.
+
+    A place lies in one cell of each level, so it is looked up once per level that occurs in the
+    requests (31 at most) by its code cut to that level. A dense cell is only joined with
+    the requests that name it, and requests that repeat are answered once.
+    """
+    levels = sorted(row[0] for row in requests.select("level").distinct().collect())
+    cells = F.array(*[F.struct(F.lit(level).alias("level"), grid.truncate_code(F.col("geo_num"), level).alias("cell"))
+                      for level in levels]).cast("array<struct<level:int,cell:bigint>>")
+    placed = store.select("*", F.inline(cells))
+    return placed.join(requests.select("lang", "level", "cell").distinct(), ["lang", "level", "cell"])
+
+
 # ---------------------------------------------------------------------------
 # Similar places with exact candidate pruning.
 # ---------------------------------------------------------------------------

@@ -32,14 +32,15 @@ MESSAGE_KEY = ["partition", "msg_offset"]
 DAYS_OF_MONTH = [f"{d:02d}" for d in range(1, 32)]
 
 
-def parse_usage_messages(messages: DataFrame) -> tuple[DataFrame, DataFrame]:
+def parse_usage_messages(messages: DataFrame, keep: Sequence[str] = ()) -> tuple[DataFrame, DataFrame]:
     """(records, rejected): usage reports parsed from broker message values.
 
     A record is rejected when its value is not a JSON object, its user is null or
     0, its start time is null, or its entry list is null, absent or empty. Records
-    delivered more than once (same partition and offset) are kept once.
+    delivered more than once (same partition and offset) are kept once. Columns of ``keep``
+    stay with the records.
     """
-    parsed = messages.select(*MESSAGE_KEY, "value",
+    parsed = messages.select(*MESSAGE_KEY, *keep, "value",
                              F.json_object_keys("value").isNotNull().alias("_object"),
                              F.from_json("value", USAGE_SCHEMA).alias("r"))
     r = F.col("r")
@@ -49,7 +50,7 @@ def parse_usage_messages(messages: DataFrame) -> tuple[DataFrame, DataFrame]:
               .when(r["data"].isNull() | (F.size(r["data"]) <= 0), F.lit("data")))
     tagged = parsed.withColumn("reason", reason)
     accepted = (tagged.filter(F.col("reason").isNull())
-                .select(*MESSAGE_KEY, r["userid"].alias("user_id"), r["day"].alias("day"),
+                .select(*MESSAGE_KEY, *keep, r["userid"].alias("user_id"), r["day"].alias("day"),
                         r["begintime"].alias("begintime"), r["endtime"].alias("endtime"), r["data"].alias("data"))
                 .dropDuplicates(MESSAGE_KEY))
     rejected = tagged.filter(F.col("reason").isNotNull()).select(*MESSAGE_KEY, "value", "reason")

@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.session import Workspace
+from quarry.session import Workspace, stored
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str, columns: Iterable[str] | None = None) -> DataFrame:
@@ -44,6 +44,28 @@ def current_table(ws: Workspace, name: str, inputs: str) -> DataFrame | None:
     return ws.spark.table(table) if found.get(INPUTS) == inputs else None
 
 
+def merge_partitions(ws: Workspace, name: str, changes: DataFrame, partition: str,
+                     merge: Callable[[DataFrame, DataFrame], DataFrame], files: int = 1) -> DataFrame:
+    """Apply ``changes`` to a stored table, rewriting only the partitions that they name.
+
+    ``merge(rows, changes)`` gives the new rows of these partitions from their current ones;
+    it must give the same rows if the changes are applied again, so that a run that was
+    stopped halfway can be repeated. Each partition is written as ``files`` files. The
+    table is changed in place: DataFrames read from it before must be read again.
+    """
+    table = ws.spark.table(ws.table(name))
+    touched = [row[0] for row in changes.select(partition).distinct().collect()]
+    merged = merge(table.where(F.col(partition).isin(touched)), changes).select(*table.columns)
+    rows = stored(merged, name)
+    spread = F.pmod(F.xxhash64(*[c for c in table.columns if c != partition]), F.lit(files))
+    location = ws.spark.sql(f"DESCRIBE TABLE EXTENDED {ws.table(name)}").where("col_name = 'Location'").first()["data_type"]
+    (rows.repartition(partition, spread).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(partition).parquet(location))
+    ws.spark.catalog.recoverPartitions(ws.table(name))
+    ws.spark.catalog.refreshTable(ws.table(name))
+    return ws.spark.table(ws.table(name))
+
+
 def _remove_old_versions(ws: Workspace, name: str) -> None:
     made = _versions[ws.table_path(name)]
     while len(made) > OLD_VERSIONS + 1:
