@@ -24,9 +24,11 @@ from pyspark.sql import functions as F
 from quarry.functions import grid
 from quarry.functions.text import text_similarity
 from quarry.operators.components import connected_components
-from quarry.operators.relational import top_n_per_group
+from quarry.operators.relational import tiled_join, top_n_per_group
 from quarry.session import stored
 
+# Places of one cell that a task compares with as many others, about.
+TILE_PLACES = 10_000
 # Weights of the match score: name, address and first phone.
 MATCH_WEIGHTS = (0.9, 0.05, 0.05)
 # Weights of the similar-place score: type, name and grid proximity.
@@ -136,7 +138,7 @@ def neighbour_candidates(queries: DataFrame, pois: DataFrame, fields: Sequence[s
                      & F.col("geo_num").isNotNull())
          .select(F.col("id").alias("poi_id"), grid.truncate_code(F.col("geo_num"), grid.MATCH_LEVEL).alias("cell"),
                  *[F.col(f).alias(f"p_{f}") for f in fields]))
-    return q.join(p, "cell").drop("cell").select("unmatched_id", "poi_id", *[f"{s}_{f}" for s in "qp" for f in fields])
+    return tiled_join(q, p, ["cell"], TILE_PLACES).drop("cell").select("unmatched_id", "poi_id", *[f"{s}_{f}" for s in "qp" for f in fields])
 
 
 def match_score(q_name: Column, p_name: Column, q_addr: Column, p_addr: Column,

@@ -9,9 +9,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quarry.session import stored
+
 ColumnOrName = Column | str
 
 
@@ -108,15 +110,41 @@ def global_positions(df: DataFrame, order: Sequence[Column], name: str = "positi
             .drop("_pid", "_mid", "_offset"))
 
 
-def salted_join(left: DataFrame, right: DataFrame, keys: Sequence[str], salts: int = 16,
-                how: str = "inner") -> DataFrame:
-    """Equi-join that spreads every key over ``salts`` tasks.
+TILE = 5_000  # rows of one key that a task of a tiled join gets from either side, about
+
 
-    Left rows take one salt from a hash of their columns; right rows are copied
-    once per salt. A key shared by a large share of the rows then produces its
-    pairs in ``salts`` tasks instead of one. Use it when the join multiplies rows
-    (pairs sharing a term), where adaptive skew handling sees only input sizes.
+def key_tiles(left: DataFrame, right: DataFrame, keys: Sequence[str], tile: int) -> tuple[DataFrame, DataFrame] | None:
+    """Both sides dealt into tiles (``_l``, ``_r``) by key, or None if no key has over ``tile`` rows on a side.
+
+    Rows of a hot key are cut into parts of about ``tile`` rows on each side. Every left part
+    meets every right part in a tile of its own, so no tile holds a whole hot key.
+    """
+    def hot(side: DataFrame, name: str) -> DataFrame:
+        return side.groupBy(*keys).agg(F.count(F.lit(1)).alias(name)).where(F.col(name) > tile)
+
+    def parts(size: str) -> Column:
+        return F.ceil(F.coalesce(size, F.lit(1)) / tile).cast("int").alias(size)
+    split = (hot(left, "_lefts").join(hot(right, "_rights"), list(keys), "full_outer")
+             .select(*keys, parts("_lefts"), parts("_rights")))
+    if split.isEmpty():
+        return None
+    split = stored(split, "hot-keys")
+
+    def dealt(side: DataFrame, own: tuple[str, str], other: tuple[str, str]) -> DataFrame:
+        part = F.pmod(F.xxhash64(*side.columns), F.coalesce(own[0], F.lit(1))).cast("int")
+        copies = F.explode(F.sequence(F.lit(0), F.coalesce(other[0], F.lit(1)) - 1))
+        return (side.join(split, list(keys), "left").withColumn(own[1], part).withColumn(other[1], copies)
+                .drop("_lefts", "_rights"))
+    return dealt(left, ("_lefts", "_l"), ("_rights", "_r")), dealt(right, ("_rights", "_r"), ("_lefts", "_l"))
+
+
+def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str], tile: int = TILE) -> DataFrame:
+    """Inner equi-join in which no task gets a whole hot key.
+
+    Use it when the join multiplies rows (pairs sharing a term, places of one cell), where
+    adaptive skew handling sees only input sizes. Both sides are read twice, once to count their keys.
     """
-    salted_left = left.withColumn("_salt", F.pmod(F.xxhash64(*left.columns), F.lit(salts)))
-    salted_right = right.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
-    return salted_left.join(salted_right, [*keys, "_salt"], how).drop("_salt")
+    tiles = key_tiles(left, right, keys, tile)
+    if tiles is None:
+        return left.join(right, list(keys))
+    return tiles[0].join(tiles[1], [*keys, "_l", "_r"]).drop("_l", "_r")
