@@ -68,7 +68,7 @@ def stored(df: DataFrame, name: str, rows: int | None = None) -> DataFrame:
     most rows that ``df`` can have, a small result is written as few files.
     """
     path = f"{shared_root(df.sparkSession)}/stored/{name}-{uuid.uuid4().hex}"
-    (df if rows is None else df.coalesce(rows // ROWS_PER_TASK + 1)).write.parquet(path)
+    (df if rows is None else df.repartition(rows // ROWS_PER_TASK + 1)).write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
