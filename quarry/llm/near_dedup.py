@@ -211,7 +211,8 @@ def _compare(percent: int):
 
 def _links(leaves: DataFrame, rows: DataFrame, percent: int) -> DataFrame:
     """(a, b): confirmed links between members of the same leaf."""
-    members = leaves.join(rows, "id").repartition("leaf").sortWithinPartitions("leaf")
+    # Once the leaves are stored their size is known, so few of them are sent to the texts instead of moving all texts.
+    members = stored(leaves, "leaves").join(rows, "id").repartition("leaf").sortWithinPartitions("leaf")
     return members.mapInPandas(_compare(percent), "a long, b long")
 
 
