@@ -34,6 +34,7 @@ MAX_STEPS = 14  # tokens on a path at most
 LEAF = 200      # documents of a node that is compared at once
 BLOCK, BLOCK_SHINGLES = 1000, 1 << 21  # documents and shingles in a block of a larger node, about
 WIDTH = 4096    # shingles counted at once
+SENT = 1_000_000  # members of leaves, of 16 bytes each, that are broadcast at most
 
 SETS = "id long, n_shingles long, set_key binary, nodes array<long>, tokens array<int>"
 
@@ -211,8 +212,10 @@ def _compare(percent: int):
 
 def _links(leaves: DataFrame, rows: DataFrame, percent: int) -> DataFrame:
     """(a, b): confirmed links between members of the same leaf."""
-    # Once the leaves are stored their size is known, so few of them are sent to the texts instead of moving all texts.
-    members = stored(leaves, "leaves").join(rows, "id").repartition("leaf").sortWithinPartitions("leaf")
+    leaves = stored(leaves, "leaves")
+    if leaves.count() <= SENT:  # then they go to the texts, and the texts stay where they are
+        leaves = F.broadcast(leaves)
+    members = leaves.join(rows, "id").repartition("leaf").sortWithinPartitions("leaf")
     return members.mapInPandas(_compare(percent), "a long, b long")
 
 
