@@ -5,13 +5,15 @@ functions give a lower bound on the sequences a partition needs; where the packi
 it, it is certified as the fewest possible. Partitions above their bound hand their partly
 filled sequences to an exchange; certified ones hand in the few (at most 64) with room that
 matters, or the emptiest one if their documents are too large to fill the room. What was
-handed in is dealt anew into fewer partitions and packed again, until one holds it all.
+handed in, at most half of a partition, is dealt anew into fewer partitions and packed again,
+until one holds it all.
 """
 
 from __future__ import annotations
 
 import json
 import os
+import re
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
@@ -21,6 +23,7 @@ import pandas as pd
 import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from quarry.session import stored
 
@@ -31,6 +34,8 @@ PIECES = "piece int, start long, length long, ids_crc32 long"
 
 # The split pattern of byte-level vocabularies.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+LONG_RUN = 50_000  # white-space characters in a row that the fast encoder's pattern can't be trusted with
+_LONG_RUN = re.compile(rf"(?<!\s)\s{{{LONG_RUN}}}")
 
 
 @lru_cache(maxsize=2)
@@ -49,13 +54,27 @@ def byte_encoding(tokenizer_json: str) -> tiktoken.Encoding:
     return tiktoken.Encoding("byte-level", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=special)
 
 
+@lru_cache(maxsize=2)
+def _exact_encoding(tokenizer_json: str) -> Tokenizer:
+    tokenizer = Tokenizer.from_str(tokenizer_json)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    return tokenizer
+
+
+def token_ids(text: str, tokenizer_json: str) -> list[int]:
+    """The ids of a text of any length; the slower encoder takes those with very long white space."""
+    if len(text) >= LONG_RUN and _LONG_RUN.search(text):
+        return _exact_encoding(tokenizer_json).encode(text, add_special_tokens=False).ids
+    return byte_encoding(tokenizer_json).encode(text, allowed_special="all")
+
+
 def _tokenise(tokenizer_json: str, capacity: int, end_id: int):
     def tokenise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoding = byte_encoding(tokenizer_json)
         for batch in batches:
             rows, source = [], []
             for i, text in enumerate(batch["text"]):
-                ids = np.array([*encoding.encode(text or "", allowed_special="all"), end_id], dtype="<u4")
+                ids = np.array([*token_ids(text or "", tokenizer_json), end_id], dtype="<u4")
                 cuts = [0, *range(len(ids) % capacity or capacity, len(ids), capacity), len(ids)]
                 rows += [(k, a, b - a, zlib.crc32(ids[a:b].tobytes())) for k, (a, b) in enumerate(zip(cuts, cuts[1:]))]
                 source += [i] * (len(cuts) - 1)
@@ -109,6 +128,15 @@ def fewest_bins(lengths: np.ndarray, capacity: int) -> int:
     return best
 
 
+def _emptiest(bins: np.ndarray, room: np.ndarray) -> np.ndarray:
+    """The bins with most room that together hold at most half of the items, and at least one bin."""
+    order = np.argsort(-room, kind="stable")
+    held = np.cumsum(np.bincount(bins, minlength=len(room))[order])
+    chosen = np.zeros(len(room), dtype=bool)
+    chosen[order[:max(1, np.searchsorted(held, len(bins) // 2, side="right"))]] = True
+    return chosen & (room > 0)
+
+
 def _pack(round_no: int, capacity: int):
     def pack(rows: pd.DataFrame) -> pd.DataFrame:
         lengths = rows["length"].to_numpy()
@@ -120,7 +148,7 @@ def _pack(round_no: int, capacity: int):
         else:
             sequence = (round_no << 56) + (int(rows["part"].iloc[0]) << 28) + bins
         if len(room) > fewest_bins(lengths, capacity):
-            handed_in = room > 0
+            handed_in = _emptiest(bins, room)
         elif room.sum() < capacity:
             handed_in = room > capacity // 64
         else:
@@ -138,7 +166,8 @@ def packed(docs: DataFrame, tokenizer_json: str, capacity: int = CAPACITY, end_i
     gapless from offset 0.
 
     A null text is empty: its document is ``end_id`` alone. Ids may be null or repeated;
-    each row is packed for itself. Other columns are ignored.
+    each row is packed for itself. Texts may have any length; an empty table gives no rows.
+    Other columns are ignored.
     """
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     id_type = rows.schema["id"].dataType.simpleString()
@@ -153,7 +182,7 @@ def packed(docs: DataFrame, tokenizer_json: str, capacity: int = CAPACITY, end_i
             _pack(round_no, capacity), f"{schema}, sequence_id long, offset long, part long, settled boolean"), "packed")
         waiting = done.where("not settled").drop("settled", "part")
         left = waiting.count()
-        last = parts == 1 or left == 0 or left > 0.9 * count and round_no > 2
+        last = parts == 1 or left == 0
         settled = done if last else done.where("settled")
         out = settled if out is None else out.union(settled)
         if last:

@@ -71,6 +71,42 @@ def test_odd_rows(spark):
     assert packed(docs.limit(0), spec).count() == 0
 
 
+def test_very_long_white_space(spark):
+    spec, blanks = tokenizer_file("byte_bpe_50k.json"), " " * 2_000_000
+    docs = spark.createDataFrame([(1, blanks), (2, f"a{blanks}b")], "doc_id long, text string")
+    rows = packed(docs, spec).collect()
+    exact = Tokenizer.from_str(spec)
+    for r in docs.collect():
+        ids = np.array([*exact.encode(r.text, add_special_tokens=False).ids, 2], dtype="<u4")
+        pieces = [p for p in rows if p.doc_id == r.doc_id]
+        assert sum(p.length for p in pieces) == len(ids)
+        assert all(p.ids_crc32 == zlib.crc32(ids[p.start:p.start + p.length].tobytes()) for p in pieces)
+
+
+def fewest_by_trial(lengths, capacity, room=()):
+    """The true optimum: every item in turn goes into each bin with room, or a new one."""
+    if not lengths:
+        return len(room)
+    first, rest = lengths[0], lengths[1:]
+    tries = [fewest_by_trial(rest, capacity, (*room, capacity - first))]
+    for r in {r for r in room if r >= first}:
+        left = list(room)
+        left[left.index(r)] = r - first
+        tries.append(fewest_by_trial(rest, capacity, tuple(left)))
+    return min(tries)
+
+
+def test_small_cases_against_the_optimum():
+    rng, best = random.Random(5), 0
+    for _ in range(150):
+        lengths = [rng.randint(10, 70) for _ in range(rng.randint(1, 8))]
+        _, _, room = best_fit_decreasing(np.array(lengths), 100)
+        optimum = fewest_by_trial(lengths, 100)
+        assert fewest_bins(np.array(lengths), 100) <= optimum <= len(room) <= optimum + 1
+        best += len(room) == optimum
+    assert best > 140
+
+
 def test_bound_never_exceeds_a_packing():
     rng = random.Random(3)
     for _ in range(200):
