@@ -20,8 +20,10 @@ from pyspark.sql import functions as F
 TERMS = 1 << 18        # hashed terms
 FACTORS = 4            # length of a term's vector
 SAMPLE = 16_000        # labelled texts that a model is fitted on, at most
-LEAST_TEXTS, LEAST_SHARE = 5, 0.003  # texts of the sample that a term must be in to have a weight
+LEAST_TEXTS = 8        # of the sample that a term must be in to have a weight
 CLEAR = 4.0            # standard deviations by which its labels must differ from chance
+PAIR_TERMS = 2048      # commonest other terms, whose pairs are looked at
+CLEAR_PAIR = 7.0       # the same for the labels of a pair, of which there are many more
 STEPS, RATE, DECAY = 300, 0.05, 0.002
 
 _WORD = re.compile(r"[^\W\d_]+")
@@ -63,7 +65,7 @@ def _without_copies(texts: list[np.ndarray]) -> np.ndarray:
     order = np.random.default_rng(5).permutation(TERMS)
     seen, kept = set(), []
     for i, found in enumerate(texts):
-        rare = order[found[frequency[found] <= max(LEAST_TEXTS, len(texts) // 20)]]
+        rare = order[found[frequency[found] <= max(5, len(texts) // 20)]]
         key = (rare.min(), rare.max()) if len(rare) else tuple(found)
         if key not in seen:
             seen.add(key)
@@ -71,13 +73,28 @@ def _without_copies(texts: list[np.ndarray]) -> np.ndarray:
     return np.array(kept)
 
 
+def _clear(toxic: np.ndarray, count: np.ndarray, share: float, deviations: float) -> np.ndarray:
+    return (count >= LEAST_TEXTS) & (np.abs(toxic - share * count) > deviations * np.sqrt(share * (1 - share) * count))
+
+
 def _telling_terms(texts: list[np.ndarray], labels: np.ndarray) -> np.ndarray:
-    """Terms in enough texts whose share of label 1 differs clearly from that of all texts."""
+    """Terms whose share of label 1 differs clearly from that of all texts, alone or as a pair.
+
+    A pair counts if neither term is telling alone, so words that are harmless by
+    themselves are found if they are toxic together.
+    """
     count = np.bincount(np.concatenate(texts), minlength=TERMS)
     toxic = np.bincount(np.concatenate([t for t, y in zip(texts, labels) if y]), minlength=TERMS)
-    share = labels.mean()
-    enough = count >= max(LEAST_TEXTS, LEAST_SHARE * len(texts))
-    return np.flatnonzero(enough & (np.abs(toxic - share * count) > CLEAR * np.sqrt(share * (1 - share) * count)))
+    alone = _clear(toxic, count, labels.mean(), CLEAR)
+    others = np.where(alone | (count < LEAST_TEXTS), 0, count)
+    common = np.sort(np.argsort(-others, kind="stable")[:min(PAIR_TERMS, np.count_nonzero(others))])
+    pairs, toxic_pairs = np.zeros((2, len(common), len(common)), dtype=np.float32)
+    for start in range(0, len(texts), 1024):
+        held = np.array([np.isin(common, t, assume_unique=True) for t in texts[start:start + 1024]], dtype=np.float32)
+        pairs += held.T @ held
+        toxic_pairs += held.T @ (held * labels[start:start + 1024, None])
+    telling = _clear(toxic_pairs, pairs, labels.mean(), CLEAR_PAIR)
+    return np.union1d(np.flatnonzero(alone), common[telling.any(axis=0)])
 
 
 def fit(texts: list[np.ndarray], labels: np.ndarray, seed: int = 1) -> Machine:

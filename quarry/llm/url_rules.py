@@ -44,7 +44,7 @@ def address(url: Column) -> tuple[Column, Column]:
 def _expression(rule: Rule) -> str:
     """The rule as a regular expression over host and path; quoting suits both Java and Python."""
     text = ".*".join(re.sub(r"([^A-Za-z0-9/])", r"\\\1", x) for x in rule.text.split("*"))
-    return rf"^(?:[^/]*\.)?{text}" if rule.site else f"(?:^|(?<=[^a-z0-9])){text}" if rule.text[0].isalnum() else text
+    return rf"^(?:[^/]*\.)?{text}" if rule.site else f"(?:^|(?<=[^A-Za-z0-9])){text}" if rule.text[0].isalnum() else text
 
 
 def _tokens(rule: Rule) -> list[str]:

@@ -31,6 +31,41 @@ def test_pairs_count():
     assert (score[:3] < 0).all() and score[3] > 0
 
 
+def made_up_words(rng, *extra):
+    """Terms of a text of ten words out of 600."""
+    return terms(" ".join([f"{chr(97 + i % 26)}x{chr(97 + i // 26)}" for i in rng.sample(range(600), 10)] + list(extra)))
+
+
+def scores(machine, *texts):
+    found = [terms(t) for t in texts]
+    starts = np.concatenate(([0], np.cumsum([len(t) for t in found])))
+    score, _ = raw_scores(machine, np.concatenate(found).astype(int), starts)
+    plain = [machine.bias + machine.weights[t].sum() + sum(machine.vectors[a] @ machine.vectors[b]
+                                                           for i, a in enumerate(t) for b in t[:i]) for t in found]
+    assert np.allclose(score, plain)
+    return score
+
+
+def test_pair_of_words_that_are_average_alone():
+    """Made-up words that each stand in as many toxic texts as chance has it, but not both together."""
+    rng, texts, labels = random.Random(4), [], []
+    for _ in range(6000):
+        a, b = rng.random() < 0.5, rng.random() < 0.5
+        texts.append(made_up_words(rng, *["first"] * a, *["second"] * b))
+        labels.append(int(a == b))
+    both, one, other = scores(fit(texts, np.array(labels)), "first second", "first", "second")
+    assert both > 0 > max(one, other)
+
+
+def test_rare_insult():
+    """A made-up insult in 40 of 8,000 texts, all of them toxic."""
+    rng = random.Random(6)
+    texts = [made_up_words(rng, *["insult"] * (i < 40)) for i in range(8000)]
+    labels = np.array([int(i < 40 or rng.random() < 0.1) for i in range(8000)])
+    insult, without = scores(fit(texts, labels), "insult", "")
+    assert insult > 0 > without
+
+
 def test_odd_rows(spark):
     docs = spark.createDataFrame([(1, None, 1), (1, None, 1), (None, "", 2), (2, "é " * 9, 3)], "doc_id long, text string, score int")
     labels = spark.createDataFrame([(1, None), (None, 1), (9, 1)], "doc_id long, toxic int")

@@ -37,7 +37,7 @@ def test_odd_urls(spark):
     """Made-up addresses at the edges of the rules."""
     urls = [None, "", "no scheme", "http://", "http://NET/", "http://a.net", "http://a.net/?q=://b.com/", "ftp://xnet/",
             "http://example.net/en/a", "http://example.net/en", "HTTP://www.Example.COM/de/x#y", "http://notexample.com/de/",
-            "http://x.org/fr/ads-1.", "http://ads-b.com/", "http://loads-b.com/", "x://a.b/c?http://d.net/", "http://é.net/é",
+            "http://x.org/fr/ads-1.", "http://ads-b.com/", "http://loads-b.com/", "http://x.com/Xads-1.html", "http://x.com/X/ads-1.html", "x://a.b/c?http://d.net/", "http://é.net/é",
             "http://a.com/one-two", "http://a\n.net/\nb"] * 2
     rules = SITES + PATTERNS + [Rule("*-t", "block"), Rule("example.net/en/a", "block", True)]
     pages = spark.createDataFrame([(i, u, "x") for i, u in enumerate(urls)], "page_id long, url string, host string")
