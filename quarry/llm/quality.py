@@ -72,7 +72,7 @@ MEASURES = {
     "dup_lines": ("n_dup_lines / greatest(n_lines, 1)", 0.4),
 }
 SPREADS = 6          # quartile distances above the median, where that is more
-LEAST_GROUP = 200    # documents a group needs for thresholds of its own
+OWN_WEIGHT = 200     # documents at which a group's own limit weighs as much as its language's
 
 
 def _limit(sketch: Column, least: float) -> Column:
@@ -83,15 +83,17 @@ def _limit(sketch: Column, least: float) -> Column:
 def thresholds(measured: DataFrame) -> DataFrame:
     """(lang, source, a limit per measure), from quantile sketches per language and source.
 
-    A source with few documents in a language takes the limits of the whole language,
-    whose sketches are those of its sources merged; one pass over the documents makes both.
+    A limit is the mean of the source's own and the whole language's, weighted by the
+    source's number of documents against ``OWN_WEIGHT``. The language's sketches are those of
+    its sources merged; one pass over the documents makes both.
     """
     own = measured.groupBy("lang", "source").agg(
         F.count(F.lit(1)).alias("n"), *[F.kll_sketch_agg_double(m).alias(m) for m in MEASURES])
     whole = own.groupBy("lang").agg(*[F.kll_merge_agg_double(m).alias(f"all_{m}") for m in MEASURES])
     sketches = own.join(whole, own["lang"].eqNullSafe(whole["lang"])).drop(whole["lang"])
     return sketches.select("lang", "source", *[
-        _limit(F.when(F.col("n") >= LEAST_GROUP, F.col(m)).otherwise(F.col(f"all_{m}")), least).alias(f"max_{m}")
+        ((F.col("n") * _limit(F.col(m), least) + OWN_WEIGHT * _limit(F.col(f"all_{m}"), least))
+         / (F.col("n") + OWN_WEIGHT)).alias(f"max_{m}")
         for m, (_, least) in MEASURES.items()])
 
 
