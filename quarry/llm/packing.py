@@ -13,7 +13,6 @@ from __future__ import annotations
 
 import json
 import os
-import re
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
@@ -35,7 +34,6 @@ PIECES = "piece int, start long, length long, ids_crc32 long"
 # The split pattern of byte-level vocabularies.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 LONG_RUN = 50_000  # white-space characters in a row that the fast encoder's pattern can't be trusted with
-_LONG_RUN = re.compile(rf"(?<!\s)\s{{{LONG_RUN}}}")
 
 
 @lru_cache(maxsize=2)
@@ -62,19 +60,26 @@ def _exact_encoding(tokenizer_json: str) -> Tokenizer:
     return tokenizer
 
 
-def token_ids(text: str, tokenizer_json: str) -> list[int]:
+def _has_long_run(text: str) -> bool:
+    """Whether ``LONG_RUN`` white-space characters follow each other: they fill a whole block of half that length."""
+    block = LONG_RUN // 2
+    return any(text[i:i + block].isspace() for i in range(0, len(text) - block + 1, block))
+
+
+def token_ids(text: str, encoding: tiktoken.Encoding, tokenizer_json: str) -> list[int]:
     """The ids of a text of any length; the slower encoder takes those with very long white space."""
-    if len(text) >= LONG_RUN and _LONG_RUN.search(text):
+    if _has_long_run(text):
         return _exact_encoding(tokenizer_json).encode(text, add_special_tokens=False).ids
-    return byte_encoding(tokenizer_json).encode(text, allowed_special="all")
+    return encoding.encode(text, allowed_special="all")
 
 
 def _tokenise(tokenizer_json: str, capacity: int, end_id: int):
     def tokenise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        encoding = byte_encoding(tokenizer_json)  # once: finding it compares the whole file
         for batch in batches:
             rows, source = [], []
             for i, text in enumerate(batch["text"]):
-                ids = np.array([*token_ids(text or "", tokenizer_json), end_id], dtype="<u4")
+                ids = np.array([*token_ids(text or "", encoding, tokenizer_json), end_id], dtype="<u4")
                 cuts = [0, *range(len(ids) % capacity or capacity, len(ids), capacity), len(ids)]
                 rows += [(k, a, b - a, zlib.crc32(ids[a:b].tobytes())) for k, (a, b) in enumerate(zip(cuts, cuts[1:]))]
                 source += [i] * (len(cuts) - 1)
