@@ -142,6 +142,15 @@ def test_similar_pois_equal_brute_force_on_odd_rows(spark, odd):
     _assert_similar(mine, brute)
 
 
+def test_blocks_of_similar_places_are_not_broadcast(spark):
+    # Places made up for this test.
+    rows = [(f"p{i:03}", f"name {i % 7}", "0501", "05", i << 40, 1.0, 2.0) for i in range(100)]
+    pois = spark.createDataFrame(rows, "id string, name string, typecode string, typecode_major string, geo_num long, lat double, lng double")
+    plan = ops.similar_pois(pois, 3)._jdf.queryExecution().sparkPlan().toString()
+    joins = [line for line in plan.splitlines() if "BroadcastHashJoin" in line]
+    assert all("LeftSemi" in line for line in joins), joins  # only the names of blocks are sent to every task
+
+
 def test_match_text_similarity_example(spark):
     df = spark.createDataFrame([("北京市东城区景山前街4号故宫故", "上海市浦东新区故宫")], "a string, b string")
     from quarry.functions.text import text_similarity
