@@ -1,3 +1,4 @@
+import random
 from functools import lru_cache
 
 import numpy as np
@@ -289,3 +290,16 @@ def test_stored_places_by_cell_leave_out_soft_deletes(spark, sf0001):
     assert all((r.id, r.base, r.extra) == (inside[k].id, inside[k].base, inside[k].extra) for k, r in got.items())
     rows = everything.collect()
     assert len(rows) == len(inside) and all(r.extra is None for r in rows)
+
+
+def test_unlike_names_are_ruled_out_before_addresses(spark):
+    """Only pairs whose names allow a score above the threshold are scored, and none of these is lost."""
+    rng = random.Random(5)
+    names = ["".join(rng.choice("ab茶楼") for _ in range(rng.randint(0, 9))) for _ in range(60)]
+    left = spark.createDataFrame([(n,) for n in names] + [(None,)], "a string")
+    pairs = left.crossJoin(left.withColumnRenamed("a", "b"))
+    for threshold in (0.05, 0.6, 0.8):
+        may = F.coalesce(ops.names_may_match(F.col("a"), F.col("b"), threshold), F.lit(False))
+        score = ops.match_score(F.col("a"), F.col("b"), F.lit("x"), F.lit("x"), F.lit("1"), F.lit("1"))
+        assert pairs.where((score > threshold) & ~may).isEmpty()
+        assert threshold < 0.1 or pairs.where(may & (score < threshold - 0.001) & (F.length("a") > 0)).isEmpty()
