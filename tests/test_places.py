@@ -303,3 +303,11 @@ def test_unlike_names_are_ruled_out_before_addresses(spark):
         score = ops.match_score(F.col("a"), F.col("b"), F.lit("x"), F.lit("x"), F.lit("1"), F.lit("1"))
         assert pairs.where((score > threshold) & ~may).isEmpty()
         assert threshold < 0.1 or pairs.where(may & (score < threshold - 0.001) & (F.length("a") > 0)).isEmpty()
+
+
+def test_copies_are_found_through_their_names_first(spark):
+    """The pairs of duplicate groups are ruled out by a bounded edit distance of their names."""
+    places = spark.createDataFrame([("1", 0, "north tea house", "a", "1"), ("2", 0, "north tea houses", "a", "1"),
+                                    ("3", 0, "south coffee bar", "a", "1")], "id string, geo_num long, name string, address string, tel string")
+    groups = ops.duplicate_groups(places)
+    assert {tuple(r) for r in groups.collect()} == {("1", "1", 2), ("2", "1", 2), ("3", "3", 1)}
