@@ -1,13 +1,14 @@
 """Stored catalogs and totals that batches change: against SQL, and batch by batch."""
 
 import datetime as dt
+import glob
 import os
 
 from pyspark.sql import functions as F
 
 from quarry.functions.grid import level_mask
 from quarry.plans import place_updates, usage, usage_totals
-from quarry.session import Workspace
+from quarry.session import Workspace, shared_root
 from quarry.sources.tables import read_table
 from tests.helpers import assert_same_rows
 
@@ -48,6 +49,23 @@ def test_a_batch_rewrites_its_buckets_only(spark, tmp_path):
     assert sorted(map(tuple, again.collect()), key=repr) == once
 
 
+def test_a_batch_writes_the_catalog_once(spark, tmp_path):
+    """Rewritten buckets go straight to the table, and the catalog is not shuffled to meet a small batch."""
+    ws = Workspace.for_inputs(spark, str(tmp_path))
+    places = spark.range(50).selectExpr("CAST(id AS string) AS id", "'n' AS name", "'road' AS address",
+                                        "CAST(NULL AS string) AS tel", "id AS geo_num", "'05' AS typecode")
+    place_updates.start_catalog(ws, places)
+    batch = spark.createDataFrame([("7", 5, 70, "06", "0", {"name": "new"}), ("added", 6, 3, "01", "0", None)],
+                                  "id string, seq long, geo_num long, typecode string, flag string, base map<string,string>")
+    copies = f"{shared_root(spark)}/stored/place_catalog-*"
+    before = glob.glob(copies)
+    table = place_updates.apply_batch(ws, batch, dt.datetime(2020, 1, 1))
+    assert glob.glob(copies) == before and table.count() == 51
+    changes = place_updates.upd.catalog_changes(batch).withColumn("bucket", F.lit(0))
+    plan = place_updates.upd.change_catalog(table, changes, dt.datetime(2020, 1, 2))._jdf.queryExecution().optimizedPlan().toString()
+    assert "FullOuter" not in plan
+
+
 def test_usage_totals(spark, sf0001):
     assert_same_rows(usage_totals.update_usage_totals(spark, sf0001), usage_totals.UPDATE_USAGE_TOTALS_SQL, sf0001)
     ws = Workspace.for_inputs(spark, sf0001)
