@@ -18,7 +18,7 @@ def test_jobs_follow_replaced_ratings(spark, sf0001, tmp_path, monkeypatch):
     """Every job that reads the split, the model or the stored lists answers from the ratings there are now."""
     monkeypatch.setattr(plans.ops, "tune_als", partial(plans.ops.tune_als, reg_params=[0.1], max_iters=[3]))
     for name in ("ratings", "movies", "rating_messages"):
-        shutil.copy(f"{sf0001}/{name}.parquet", tmp_path)
+        shutil.copyfile(f"{sf0001}/{name}.parquet", tmp_path / f"{name}.parquet")
     folder = str(tmp_path)
 
     def check(users):
